@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeboard.plans import kpis
+from storeboard.plans import kpis, reports
 from storeboard.session import resolve_as_of
 from storeboard.sources.tables import ShopTables
 
@@ -113,3 +113,94 @@ def shop_progress_mtd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def shop_units_by_type_mtd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t, d = _setup(spark, root, as_of)
     return kpis.units_by_type(t.sales_day, t.scenarios, t.products, d, by=["shop_id"])
+
+
+# Reports and audits.
+
+
+
+
+def actual_vs_plan_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.actual_vs_plan_daily(t.sales_day, t.scenarios, d)
+
+
+def plan_attainment_ytd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.plan_attainment_ytd(t.sales_day, t.scenarios, d)
+
+
+def daily_revenue_by_category(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.daily_revenue_by_category(t.sales_day, t.scenarios, t.products, d)
+
+
+def category_revenue_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.category_revenue_by_month(t.sales_day, t.scenarios, t.products)
+
+
+def scenario_totals_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.scenario_totals_by_month(t.sales_day, t.scenarios)
+
+
+def revenue_by_channel_country(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.revenue_by_channel_country(t.sales_day, t.scenarios, t.shops)
+
+
+def top_products_by_category(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.top_products_by_category(t.sales_day, t.scenarios, t.products, d)
+
+
+def late_delivery_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.late_delivery_report(t.sales_day, t.scenarios)
+
+
+def correction_audit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return reports.correction_audit(ShopTables(spark, root).sales_day)
+
+
+def orphan_sales(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.orphan_sales(t.sales_day, t.products)
+
+
+def funnel_anomalies(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.funnel_anomalies(t.wsite_day, t.funnel_stages)
+
+
+def funnel_rates_mtd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.funnel_rates_mtd(t.wsite_day, t.scenarios, t.funnel_stages, d)
+
+
+def sales_outside_shop_dates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.sales_outside_shop_dates(t.sales_day, t.scenarios, t.shops)
+
+
+def site_actual_vs_plan_mtd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.site_actual_vs_plan_mtd(t.wsite_day, t.scenarios, d)
+
+
+def target_revisions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return reports.target_revisions(ShopTables(spark, root).targets)
+
+
+def product_name_collisions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return reports.product_name_collisions(ShopTables(spark, root).products)
+
+
+def ytd_revenue_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.ytd_revenue_history(t.sales_day, t.scenarios)
+
+
+def period_bounds(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return reports.period_bounds(ShopTables(spark, root).sales_day)
