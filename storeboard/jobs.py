@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeboard.plans import kpis, reports
-from storeboard.session import resolve_as_of
+from storeboard.plans import feed, kpis, reports
+from storeboard.session import fresh_path, resolve_as_of, work_root
+from storeboard.sources import feed_io
 from storeboard.sources.tables import ShopTables
 
 
@@ -204,3 +206,91 @@ def ytd_revenue_history(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 def period_bounds(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return reports.period_bounds(ShopTables(spark, root).sales_day)
+
+
+# The metric feed.
+
+
+
+def feed_points(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return feed.feed_points(t.sales_day, t.scenarios, t.products, d)
+
+
+def feed_stages(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return feed.feed_stages(t.wsite_day, t.scenarios, d)
+
+
+def feed_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return feed.feed_table(t.sales_day, t.scenarios, t.products, d)
+
+
+def feed_breakdown(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return feed.feed_breakdown(t.sales_day, t.scenarios, t.products, d)
+
+
+def feed_progress(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return feed.feed_progress(t.sales_day, t.scenarios, d)
+
+
+def _feed_folder(spark: SparkSession, out: str | None) -> str:
+    return out or work_root(spark).rstrip("/") + "/feeds"
+
+
+def dashboard_feed(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """The whole reporting run: compute all widget records once, store them,
+    publish one ``{"data": [...]}`` document for the date (a rerun replaces
+    it) and return the stored records."""
+    t, d = _setup(spark, root, as_of)
+    folder = f"{_feed_folder(spark, out)}/as_of={d.isoformat()}"
+    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
+    feed_io.write_records(records, folder + "/records")
+    stored = feed_io.read_records(spark, folder + "/records")
+    feed_io.write_documents(feed.envelopes(stored), folder + "/document")
+    return stored
+
+
+def feed_envelope(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
+    return feed.envelopes(records)
+
+
+def shop_feed_envelopes(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """One feed document per shop, each from that shop's rows alone, written
+    to ``out/shops/as_of=DATE/batch=SHOP`` and returned as a table."""
+    t, d = _setup(spark, root, as_of)
+    by = ["shop_id"]
+    entities = feed.feed_entities(t.sales_day, t.wsite_day, by)
+    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d, by, entities)
+    docs = feed.envelopes(records, by, F.col("shop_id").cast("string"))
+    folder = f"{_feed_folder(spark, out)}/shops/as_of={d.isoformat()}"
+    docs.write.mode("overwrite").parquet(folder + "/table")
+    stored = spark.read.parquet(folder + "/table")
+    feed_io.write_documents(stored, folder + "/documents", per_batch=True)
+    return stored
+
+
+def feed_json_roundtrip(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Write the dashboard feed as JSON text to a fresh folder and read it back."""
+    t, d = _setup(spark, root, as_of)
+    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
+    folder = fresh_path(spark, "feed-json")
+    feed_io.write_records(records, folder)
+    return feed_io.read_records(spark, folder)
+
+
+def feed_push(spark: SparkSession, root: str, as_of=None, url: str | None = None,
+              user: str = "feed", password: str = "", transport=None) -> DataFrame:
+    """Publish the dashboard document to ``url`` with basic auth and return
+    the receipts.  Without a URL the documents go to a fresh outbox folder
+    (a ``file://`` endpoint), which is how a dry run is done."""
+    t, d = _setup(spark, root, as_of)
+    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
+    docs = feed.envelopes(records)
+    target = url or "file://" + fresh_path(spark, "outbox")
+    return feed_io.push_documents(docs, target, user, password, transport or feed_io.http_transport)

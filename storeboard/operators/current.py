@@ -73,3 +73,30 @@ def scenario_rows(scenarios: DataFrame, *names: str) -> DataFrame:
 
     The scenario table has a fixed, tiny size, so it is always broadcast."""
     return scenarios.where(F.col("metric_type").isin(*names)).select("metric_id", "metric_type")
+
+
+class SharedCurrent:
+    """Current rows of one fact table over a slice of days, picked once and
+    shared by several widgets of one plan.
+
+    Every widget then filters the picked rows by its own period and scenario.
+    Because all widgets of a feed are one query plan, Spark reuses the single
+    shuffle of the per-key pick for all of them instead of scanning and
+    shuffling once per widget."""
+
+    def __init__(self, current: DataFrame):
+        self.current = current
+
+    @classmethod
+    def sales(cls, sales: DataFrame, slice_: Column) -> "SharedCurrent":
+        return cls(current_sales(sales, where=slice_))
+
+    @classmethod
+    def site(cls, site: DataFrame, slice_: Column) -> "SharedCurrent":
+        return cls(current_site(site, where=slice_))
+
+    def rows(self, period, scenarios: DataFrame | None) -> DataFrame:
+        df = self.current.where(period.contains("day"))
+        if scenarios is not None:
+            df = df.join(F.broadcast(scenarios.select("metric_id")), "metric_id", "left_semi")
+        return df

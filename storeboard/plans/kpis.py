@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeboard.functions import periods
-from storeboard.operators.current import current_sales, current_site, scenario_rows
+from storeboard.operators.current import SharedCurrent, current_sales, current_site, scenario_rows
 
 REAL = "real"
 PROJECTED = "projected"
@@ -39,9 +39,16 @@ def _sum(c: str | Column, name: str) -> Column:
     return F.sum(c).alias(name)
 
 
-def real_sales(sales: DataFrame, scenarios: DataFrame, period: periods.Period, measures: list[str]) -> DataFrame:
-    """Current 'real' sales rows of a period, projected to the key and ``measures``."""
-    needed = ["day", "shop_id", "prod_id", "metric_id", "loaded_at", "batch_id", *measures]
+def real_sales(sales: DataFrame | SharedCurrent, scenarios: DataFrame, period: periods.Period,
+               measures: list[str]) -> DataFrame:
+    """Current 'real' sales rows of a period, projected to the key and ``measures``.
+
+    ``sales`` is either the delivered rows (the period is then applied before
+    the per-key pick) or a :class:`SharedCurrent` slice picked once for several
+    widgets."""
+    if isinstance(sales, SharedCurrent):
+        return sales.rows(period, scenario_rows(scenarios, REAL))
+    needed = ["day", "shop_id", "prod_id", "metric_id", "loaded_at", "batch_id", "revenue", *measures]
     cols = list(dict.fromkeys(needed))
     return current_sales(sales.select(*cols), where=period.contains("day"),
                          scenarios=scenario_rows(scenarios, REAL))
@@ -83,7 +90,10 @@ def period_total(sales: DataFrame, scenarios: DataFrame, measure: str, period: p
     return agg.select(*by, F.lit(period.end).alias("day"), measure)
 
 
-def real_site(site: DataFrame, scenarios: DataFrame, period: periods.Period, counters: list[str]) -> DataFrame:
+def real_site(site: DataFrame | SharedCurrent, scenarios: DataFrame, period: periods.Period,
+              counters: list[str]) -> DataFrame:
+    if isinstance(site, SharedCurrent):
+        return site.rows(period, scenario_rows(scenarios, REAL))
     cols = list(dict.fromkeys(["day", "shop_id", "metric_id", "loaded_at", "vis_total", *counters]))
     return current_site(site.select(*cols), where=period.contains("day"),
                         scenarios=scenario_rows(scenarios, REAL))
@@ -167,7 +177,10 @@ def progress(sales: DataFrame, scenarios: DataFrame, as_of: dt.date, by: list[st
     month = periods.full_month(as_of)
     cols = ["day", "shop_id", "prod_id", "metric_id", "loaded_at", "batch_id", "revenue"]
     scen = scenarios.select("metric_id", "metric_type")
-    cur = current_sales(sales.select(*cols), where=month.contains("day"), scenarios=scen)
+    if isinstance(sales, SharedCurrent):
+        cur = sales.rows(month, scen)
+    else:
+        cur = current_sales(sales.select(*cols), where=month.contains("day"), scenarios=scen)
     joined = cur.join(F.broadcast(scen), "metric_id", "inner")
     counted = ((F.col("metric_type") == REAL) & (F.col("day") <= F.lit(as_of))) | (F.col("metric_type") == PROJECTED)
     return joined.groupBy(*by, "metric_id", "metric_type").agg(

@@ -76,8 +76,8 @@ def assert_same(spark_df, duck_df, json_cols: tuple[str, ...] = ()):
         idx = [cols.index(c) for c in json_cols]
         a = [tuple(json.loads(x) if i in idx and x is not None else x for i, x in enumerate(r)) for r in a]
         b = [tuple(json.loads(x) if i in idx and x is not None else x for i, x in enumerate(r)) for r in b]
-        a = [tuple(json.dumps(x) if i in idx else x for i, x in enumerate(r)) for r in a]
-        b = [tuple(json.dumps(x) if i in idx else x for i, x in enumerate(r)) for r in b]
+        a = [tuple(json.dumps(x, sort_keys=True) if i in idx else x for i, x in enumerate(r)) for r in a]
+        b = [tuple(json.dumps(x, sort_keys=True) if i in idx else x for i, x in enumerate(r)) for r in b]
     a.sort(key=_key)
     b.sort(key=_key)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
