@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeboard.plans import feed, kpis, reports
+from storeboard import schemas
+from storeboard.plans import feed, kpis, loads, planning, reports
 from storeboard.session import fresh_path, resolve_as_of, work_root
-from storeboard.sources import feed_io
+from storeboard.sources import feed_io, jdbc, tables
 from storeboard.sources.tables import ShopTables
 
 
@@ -294,3 +295,121 @@ def feed_push(spark: SparkSession, root: str, as_of=None, url: str | None = None
     docs = feed.envelopes(records)
     target = url or "file://" + fresh_path(spark, "outbox")
     return feed_io.push_documents(docs, target, user, password, transport or feed_io.http_transport)
+
+
+# Loads, checks and merges.  Stored tables live under the work root unless a
+# folder is given.
+
+def _table_folder(spark: SparkSession, out: str | None, name: str) -> str:
+    return f"{out or work_root(spark).rstrip('/') + '/tables'}/{name}"
+
+
+def load_sales_day(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return loads.load_facts(spark, "sales_day", t.sales_day, _table_folder(spark, out, "sales_day"),
+                            _table_folder(spark, out, "quarantine/sales_day"))
+
+
+def load_wsite_day(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return loads.load_facts(spark, "wsite_day", t.wsite_day, _table_folder(spark, out, "wsite_day"),
+                            _table_folder(spark, out, "quarantine/wsite_day"))
+
+
+def load_products(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return loads.load_products(spark, t.products, _table_folder(spark, out, "products"),
+                               _table_folder(spark, out, "quarantine/products"))
+
+
+def load_targets(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return loads.load_targets(spark, t.targets, _table_folder(spark, out, "targets"))
+
+
+def key_violations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return loads.key_violations(t.scenarios, t.products, t.sales_day, t.wsite_day)
+
+
+def jdbc_roundtrip(spark: SparkSession, root: str, as_of=None, url: str | None = None,
+                   table: str = "SALES_DAY", partitions: int = 8) -> DataFrame:
+    """Write the loaded sales facts to a database table (replacing it) and
+    read them back in parallel over day ranges.  The default database is an
+    in-memory Derby inside this process, which only local mode can share."""
+    loaded = load_sales_day(spark, root)
+    target = url or "jdbc:derby:memory:storeboard;create=true"
+    jdbc.write_table(loaded, target, table)
+    return jdbc.read_table(spark, target, table, schemas.SALES_DAY, "day", partitions)
+
+
+# Planning.
+
+def _plan_year(spark: SparkSession, year, as_of=None) -> int:
+    """The plan year: given, else the year of the reporting date."""
+    return int(year) if year is not None else resolve_as_of(spark, as_of).year
+
+
+def plan_calendar(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return planning.plan_calendar(ShopTables(spark, root).targets)
+
+
+def plan_seasonal_shares(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return planning.seasonal_shares(planning.plan_calendar(t.targets), t.season_weights).drop("year")
+
+
+def plan_conserved_shares(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    shares = planning.seasonal_shares(planning.plan_calendar(t.targets), t.season_weights)
+    return planning.conserved_shares(shares).drop("year")
+
+
+def plan_daily_targets(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return planning.daily_targets(t.targets, t.season_weights)
+
+
+def plan_product_mix(spark: SparkSession, root: str, as_of=None, year=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    daily = planning.daily_targets(t.targets, t.season_weights)
+    return planning.product_mix(daily, t.products, _plan_year(spark, year, as_of))
+
+
+def plan_units_price(spark: SparkSession, root: str, as_of=None, year=None, out: str | None = None) -> DataFrame:
+    """Planned units, price and cost per product and day of the plan year,
+    stored as the plan scenario (metric_id 1) of that year, replacing an
+    earlier plan for it."""
+    t = ShopTables(spark, root)
+    y = _plan_year(spark, year, as_of)
+    daily = planning.daily_targets(t.targets, t.season_weights)
+    mix = planning.product_mix(daily, t.products, y, carry=["list_price", "list_cost"])
+    plan = planning.units_and_price(mix)
+    path = _table_folder(spark, out, "plan_sales_day")
+    stored = plan.withColumn("metric_id", F.lit(1).cast("long")).withColumn("month", F.trunc("day", "month"))
+    tables.replace_partitions(stored, path, ["metric_id", "month"])
+    back = spark.read.parquet(path)
+    return back.where((F.col("metric_id") == 1) & (F.year("day") == y)).select(
+        "day", "prod_id", "revenue", "units", "price", "cost")
+
+
+def plan_funnel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return planning.plan_funnel(planning.daily_targets(t.targets, t.season_weights), t.funnel_stages)
+
+
+def plan_reforecast_remaining(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    actual = reports.revenue_to_date_by_shop(t.sales_day, t.scenarios, d)
+    return planning.reforecast_remaining(t.targets, t.season_weights, actual, d)
+
+
+def plan_with_actuals(spark: SparkSession, root: str, as_of=None, year=None, out: str | None = None) -> DataFrame:
+    """Build the site plan of the year from targets and store it beside the
+    actuals in one scenario-tagged site fact table, partitioned by month."""
+    t = ShopTables(spark, root)
+    y = _plan_year(spark, year, as_of)
+    loaded = loads.current_facts("wsite_day", t.wsite_day)
+    plan = planning.plan_funnel(planning.daily_targets(t.targets, t.season_weights), t.funnel_stages) \
+        .where(F.year("day") == y)
+    return loads.store_site_plan(spark, loaded, plan, y, _table_folder(spark, out, "site_fact"))

@@ -298,3 +298,9 @@ def period_bounds(sales) -> DataFrame:
     """Every period bound for each distinct day of the sales facts."""
     days = sales.select(F.col("day").alias("t")).where(F.col("t").isNotNull()).distinct()
     return days.select("t", *[c.alias(n) for n, c in periods.bounds_columns(F.col("t")).items()])
+
+
+def revenue_to_date_by_shop(sales, scenarios, as_of: dt.date) -> DataFrame:
+    """Actual revenue per shop from 1 January of T's year to T."""
+    cur = real_sales(sales, scenarios, periods.year_to_date(as_of), ["revenue"])
+    return cur.groupBy("shop_id").agg(F.sum("revenue").alias("actual"))
