@@ -76,27 +76,45 @@ def scenario_rows(scenarios: DataFrame, *names: str) -> DataFrame:
 
 
 class SharedCurrent:
-    """Current rows of one fact table over a slice of days, picked once and
-    shared by several widgets of one plan.
+    """Current rows of one fact table, already picked, shared by several
+    widgets.
 
-    Every widget then filters the picked rows by its own period and scenario.
-    Because all widgets of a feed are one query plan, Spark reuses the single
-    shuffle of the per-key pick for all of them instead of scanning and
-    shuffling once per widget."""
+    The rows live in a stored table partitioned by ``month``: either a loaded
+    fact table (which holds exactly the current rows) or a slice written once
+    by :meth:`materialize`.  Each widget then reads only the months and days
+    of its own period (partition pruning plus Parquet statistics), and the
+    raw deliveries are scanned and shuffled once for all widgets instead of
+    once per widget."""
 
     def __init__(self, current: DataFrame):
         self.current = current
 
     @classmethod
-    def sales(cls, sales: DataFrame, slice_: Column) -> "SharedCurrent":
-        return cls(current_sales(sales, where=slice_))
+    def stored(cls, table: DataFrame) -> "SharedCurrent":
+        """Wrap a stored table of current rows that has a ``month`` column."""
+        return cls(table)
 
     @classmethod
-    def site(cls, site: DataFrame, slice_: Column) -> "SharedCurrent":
-        return cls(current_site(site, where=slice_))
+    def materialize(cls, spark, delivered: DataFrame, kind: str, slice_, path: str) -> "SharedCurrent":
+        """Pick the current rows of ``slice_`` (a :class:`Period`) once and
+        write them to ``path``, partitioned by month and clustered by day
+        (the range shuffle on (day, shop_id) also serves the per-key pick)."""
+        pick, schema = (current_sales, schemas.SALES_DAY) if kind == "sales_day" else (current_site, schemas.WSITE_DAY)
+        clustered = delivered.where(slice_.contains("day")).repartitionByRange("day", "shop_id")
+        picked = pick(clustered).withColumn("month", F.trunc("day", "month"))
+        picked.write.mode("overwrite").partitionBy("month").parquet(path)
+        return cls(spark.read.schema(_with_month(schema)).parquet(path))
 
     def rows(self, period, scenarios: DataFrame | None) -> DataFrame:
-        df = self.current.where(period.contains("day"))
+        df = self.current
+        if "month" in df.columns:
+            df = df.where(F.col("month").between(F.lit(period.start.replace(day=1)), F.lit(period.end)))
+        df = df.where(period.contains("day"))
         if scenarios is not None:
             df = df.join(F.broadcast(scenarios.select("metric_id")), "metric_id", "left_semi")
         return df
+
+
+def _with_month(schema):
+    from pyspark.sql.types import DateType, StructField, StructType
+    return StructType(list(schema.fields) + [StructField("month", DateType())])

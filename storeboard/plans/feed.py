@@ -206,22 +206,30 @@ def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list
                       entities: DataFrame | None = None) -> DataFrame:
     """All ten widgets' records in one plan, in (widget_pos, record_pos) order.
 
-    Sales and site rows are picked once over the slice that covers every
-    widget period, and all widgets share that pick."""
+    ``sales`` and ``site`` are either delivered rows (each widget then picks
+    the current rows of its own period, with the period pushed to the scan)
+    or :class:`SharedCurrent` tables picked once for all widgets (see
+    :func:`shared_slices`)."""
     by = list(by)
-    span = feed_slice(as_of)
-    shared_sales = SharedCurrent.sales(sales, span.contains()) if isinstance(sales, DataFrame) else sales
-    shared_site = SharedCurrent.site(site, span.contains()) if isinstance(site, DataFrame) else site
     parts = [
-        feed_points(shared_sales, scenarios, products, as_of, by, entities),
-        feed_stages(shared_site, scenarios, as_of, by, entities),
-        feed_table(shared_sales, scenarios, products, as_of, by, entities),
-        feed_breakdown(shared_sales, scenarios, products, as_of, by, entities),
-        feed_progress(shared_sales, scenarios, as_of, by, entities),
+        feed_points(sales, scenarios, products, as_of, by, entities),
+        feed_stages(site, scenarios, as_of, by, entities),
+        feed_table(sales, scenarios, products, as_of, by, entities),
+        feed_breakdown(sales, scenarios, products, as_of, by, entities),
+        feed_progress(sales, scenarios, as_of, by, entities),
     ]
     return _union(parts).select(*by, *RECORD_COLS)
 
 
+def shared_slices(spark, sales: DataFrame, site: DataFrame, as_of: dt.date, folder: str):
+    """Pick the current sales and site rows of the feed's slice once and
+    store them under ``folder``; every widget then reads its period from
+    there."""
+    span = feed_slice(as_of)
+    return (SharedCurrent.materialize(spark, sales, "sales_day", span, folder + "/sales_day"),
+            SharedCurrent.materialize(spark, site, "wsite_day", span, folder + "/wsite_day"))
+
+
 def record_json(records: DataFrame) -> Column:
     """One record as a JSON object ``{"key", "date", "value"}``, nulls kept."""
     return F.to_json(

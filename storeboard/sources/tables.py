@@ -55,12 +55,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType, partition_cols: dict | None = None) -> DataFrame:
-    """Read back a stored table, partition columns included, with a fixed schema."""
-    full = StructType(list(schema.fields) + [
+def read_stored_schema(schema: StructType, partition_cols: dict | None = None) -> StructType:
+    return StructType(list(schema.fields) + [
         f for f in (partition_cols or {}).values() if f.name not in schema.fieldNames()
     ])
-    return spark.read.schema(full).parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType, partition_cols: dict | None = None) -> DataFrame:
+    """Read back a stored table, partition columns included, with a fixed schema."""
+    return spark.read.schema(read_stored_schema(schema, partition_cols)).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

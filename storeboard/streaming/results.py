@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeboard.operators.current import scenario_rows
+from storeboard.operators.current import SharedCurrent, scenario_rows
 from storeboard.plans import feed, kpis, loads
 from storeboard.sources import feed_io, tables
 from storeboard.streaming.loads import refresh_months
@@ -51,8 +51,8 @@ def feed_hook(scenarios: DataFrame, products: DataFrame, sales_path: str, site_p
               feed_path: str, as_of: dt.date):
     """Republish the dashboard feed from the stored current rows after a batch."""
     def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
-        sales = _stored_or_empty(spark, sales_path, "sales_day")
-        site = _stored_or_empty(spark, site_path, "wsite_day")
+        sales = SharedCurrent.stored(_stored_or_empty(spark, sales_path, "sales_day"))
+        site = SharedCurrent.stored(_stored_or_empty(spark, site_path, "wsite_day"))
         records = feed.dashboard_records(sales, site, scenarios, products, as_of)
         feed_io.write_records(records, feed_path + "/records")
         stored = feed_io.read_records(spark, feed_path + "/records")
@@ -61,6 +61,8 @@ def feed_hook(scenarios: DataFrame, products: DataFrame, sales_path: str, site_p
 
 
 def _stored_or_empty(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The stored current rows with their ``month`` partition column."""
+    schema = loads.FACTS[kind][0]
     if tables.path_exists(spark, path):
-        return loads.read_fact_table(spark, path, kind)
-    return spark.createDataFrame([], loads.FACTS[kind][0])
+        return tables.read_stored(spark, path, schema, {"month": loads.MONTH})
+    return spark.createDataFrame([], tables.read_stored_schema(schema, {"month": loads.MONTH}))
