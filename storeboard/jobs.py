@@ -420,3 +420,13 @@ def plan_with_actuals(spark: SparkSession, root: str, as_of=None, year=None, out
     plan = planning.plan_funnel(planning.daily_targets(t.targets, t.season_weights), t.funnel_stages) \
         .where(F.year("day") == y)
     return loads.store_site_plan(spark, loaded, plan, y, _table_folder(spark, out, "site_fact"))
+
+
+def product_margin_by_type_30d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.product_margin_by_type_30d(t.sales_day, t.scenarios, t.products, d)
+
+
+def site_plan_vs_actual_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return reports.site_plan_vs_actual_daily(t.wsite_day, t.scenarios, d)

@@ -304,3 +304,37 @@ def revenue_to_date_by_shop(sales, scenarios, as_of: dt.date) -> DataFrame:
     """Actual revenue per shop from 1 January of T's year to T."""
     cur = real_sales(sales, scenarios, periods.year_to_date(as_of), ["revenue"])
     return cur.groupBy("shop_id").agg(F.sum("revenue").alias("actual"))
+
+
+def product_margin_by_type_30d(sales, scenarios, products, as_of: dt.date) -> DataFrame:
+    """Revenue, profit and profit share of revenue per stored category and
+    type over ``[T-30, T]``; profit is the unit margin times units."""
+    cur = real_sales(sales, scenarios, periods.trailing(as_of, 30), ["revenue", "price", "cost", "units"])
+    per_product = cur.groupBy("prod_id").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum((F.col("price") - F.col("cost")) * F.col("units")).alias("profit"),
+    )
+    dims = products.select("prod_id", "prod_cat", "prod_type")
+    agg = per_product.join(dims, "prod_id").groupBy("prod_cat", "prod_type").agg(
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.sum("profit").cast("decimal(34,2)").alias("profit"),
+        F.count(F.lit(1)).alias("n_products"),
+    )
+    share = F.when(F.col("revenue") != 0, F.col("profit").cast("double") / F.col("revenue").cast("double"))
+    return agg.select("prod_cat", "prod_type", "revenue", "profit", share.alias("margin_share"), "n_products")
+
+
+def site_plan_vs_actual_daily(site, scenarios, as_of: dt.date) -> DataFrame:
+    """Per shop and day of T's month up to T: actual and planned visits and
+    completed sales."""
+    scen = scenario_rows(scenarios, REAL, PROJECTED)
+    cur = current_site(site.select("day", "shop_id", "metric_id", "loaded_at", *schemas.SITE_COUNTERS),
+                       where=periods.mtd(as_of).contains(), scenarios=scen)
+    tagged = cur.join(F.broadcast(scen), "metric_id")
+    real, plan = F.col("metric_type") == REAL, F.col("metric_type") == PROJECTED
+    return tagged.groupBy("shop_id", "day").agg(
+        _sum_if(real, "vis_total", "actual_visits"),
+        _sum_if(plan, "vis_total", "planned_visits"),
+        _sum_if(real, "vis_p_sales", "actual_sales"),
+        _sum_if(plan, "vis_p_sales", "planned_sales"),
+    )
