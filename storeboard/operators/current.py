@@ -97,12 +97,12 @@ class SharedCurrent:
     @classmethod
     def materialize(cls, spark, delivered: DataFrame, kind: str, slice_, path: str) -> "SharedCurrent":
         """Pick the current rows of ``slice_`` (a :class:`Period`) once and
-        write them to ``path``, partitioned by month and clustered by day
-        (the range shuffle on (day, shop_id) also serves the per-key pick)."""
+        write them to ``path``, partitioned by month, rebalanced into
+        evenly sized files and sorted by day within each file."""
         pick, schema = (current_sales, schemas.SALES_DAY) if kind == "sales_day" else (current_site, schemas.WSITE_DAY)
-        clustered = delivered.where(slice_.contains("day")).repartitionByRange("day", "shop_id")
-        picked = pick(clustered).withColumn("month", F.trunc("day", "month"))
-        picked.write.mode("overwrite").partitionBy("month").parquet(path)
+        picked = pick(delivered, where=slice_.contains("day")).withColumn("month", F.trunc("day", "month"))
+        laid_out = picked.hint("rebalance", "month").sortWithinPartitions("day", "shop_id")
+        laid_out.write.mode("overwrite").partitionBy("month").parquet(path)
         return cls(spark.read.schema(_with_month(schema)).parquet(path))
 
     def rows(self, period, scenarios: DataFrame | None) -> DataFrame:

@@ -38,20 +38,22 @@ def null_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
     return df.withColumn("reason", F.array_join(reasons, ",")).where(F.col("reason") != "")
 
 
-def current_facts(kind: str, delivered: DataFrame, clustered: bool = False) -> DataFrame:
-    """Current rows of a delivered fact table.
-
-    With ``clustered`` the per-key shuffle is a range partitioning on
-    (day, shop_id): it satisfies the per-key pick (no second shuffle) and
-    gives every task a contiguous run of days, so a month-partitioned write
-    produces a few large files per month instead of one small file per task
-    and month.  Ranges split inside a day by shop, so a busy shop or day does
-    not make one task hold it all."""
+def current_facts(kind: str, delivered: DataFrame) -> DataFrame:
+    """Current rows of a delivered fact table."""
     schema, _, pick = FACTS[kind]
-    df = delivered.select(*schema.fieldNames())
-    if clustered:
-        df = df.repartitionByRange("day", "shop_id")
-    return pick(df)
+    return pick(delivered.select(*schema.fieldNames()))
+
+
+def month_layout(current: DataFrame) -> DataFrame:
+    """Arrange current rows for a month-partitioned write.
+
+    The per-key pick shuffles by natural key, where Spark first keeps the
+    top row per key within each map task, so even a key repeated across a
+    large share of the deliveries reaches one task as a handful of rows.
+    The picked rows are then rebalanced by month (adaptive execution splits a
+    large month into several tasks and merges small ones) and sorted by day,
+    so each month gets a few large files whose day statistics prune reads."""
+    return tables.with_month(current).hint("rebalance", "month").sortWithinPartitions("day", "shop_id")
 
 
 def assert_unique(df: DataFrame, key: list[str], what: str) -> None:
@@ -73,8 +75,8 @@ def load_facts(spark: SparkSession, kind: str, delivered: DataFrame, table_path:
     schema, key, _ = FACTS[kind]
     typed = delivered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     tables.replace_table(null_key_rows(typed, key), quarantine_path)
-    loaded = current_facts(kind, typed, clustered=True)
-    tables.replace_table(tables.with_month(loaded), table_path, ["month"])
+    loaded = current_facts(kind, typed)
+    tables.replace_table(month_layout(loaded), table_path, ["month"])
     return read_fact_table(spark, table_path, kind)
 
 
@@ -93,7 +95,7 @@ def merge_facts(spark: SparkSession, kind: str, table_path: str, delivery: DataF
     if stored is not None:
         touched = stored.where(F.trunc("day", "month").isin(months))
         combined = touched.unionByName(typed)
-    merged = tables.with_month(current_facts(kind, combined, clustered=True))
+    merged = month_layout(current_facts(kind, combined))
     staging = fresh_path(spark, "staging")
     merged.write.mode("overwrite").partitionBy("month").parquet(staging)
     staged = tables.read_stored(spark, staging, schema, {"month": MONTH})
