@@ -243,17 +243,13 @@ def _feed_folder(spark: SparkSession, out: str | None) -> str:
 
 
 def dashboard_feed(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
-    """The whole reporting run: pick the current rows of the feed's slice
-    once, compute all widget records, store them, publish one
-    ``{"data": [...]}`` document for the date (a rerun replaces it) and
-    return the stored records."""
+    """The whole reporting run: compute all widget records, store them,
+    publish one ``{"data": [...]}`` document for the date (a rerun replaces
+    it) and return the stored records."""
     t, d = _setup(spark, root, as_of)
     folder = f"{_feed_folder(spark, out)}/as_of={d.isoformat()}"
-    scratch = fresh_path(spark, "feed-slice")
-    sales, site = feed.shared_slices(spark, t.sales_day, t.wsite_day, d, scratch)
-    records = feed.dashboard_records(sales, site, t.scenarios, t.products, d)
+    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
     feed_io.write_records(records, folder + "/records")
-    tables.remove_own_path(spark, scratch)
     stored = feed_io.read_records(spark, folder + "/records")
     feed_io.write_documents(feed.envelopes(stored), folder + "/document")
     return stored
@@ -271,13 +267,10 @@ def shop_feed_envelopes(spark: SparkSession, root: str, as_of=None, out: str | N
     t, d = _setup(spark, root, as_of)
     by = ["shop_id"]
     entities = feed.feed_entities(t.sales_day, t.wsite_day, by)
-    scratch = fresh_path(spark, "feed-slice")
-    sales, site = feed.shared_slices(spark, t.sales_day, t.wsite_day, d, scratch)
-    records = feed.dashboard_records(sales, site, t.scenarios, t.products, d, by, entities)
+    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d, by, entities)
     docs = feed.envelopes(records, by, F.col("shop_id").cast("string"))
     folder = f"{_feed_folder(spark, out)}/shops/as_of={d.isoformat()}"
     docs.write.mode("overwrite").parquet(folder + "/table")
-    tables.remove_own_path(spark, scratch)
     stored = spark.read.parquet(folder + "/table")
     feed_io.write_documents(stored, folder + "/documents", per_batch=True)
     return stored

@@ -76,15 +76,11 @@ def scenario_rows(scenarios: DataFrame, *names: str) -> DataFrame:
 
 
 class SharedCurrent:
-    """Current rows of one fact table, already picked, shared by several
-    widgets.
+    """A stored table that already holds current rows (for example the table
+    a streaming load keeps), shared by several widgets.
 
-    The rows live in a stored table partitioned by ``month``: either a loaded
-    fact table (which holds exactly the current rows) or a slice written once
-    by :meth:`materialize`.  Each widget then reads only the months and days
-    of its own period (partition pruning plus Parquet statistics), and the
-    raw deliveries are scanned and shuffled once for all widgets instead of
-    once per widget."""
+    The table is partitioned by ``month``; each widget reads only the months
+    and days of its own period, and no widget repeats the per-key pick."""
 
     def __init__(self, current: DataFrame):
         self.current = current
@@ -94,17 +90,6 @@ class SharedCurrent:
         """Wrap a stored table of current rows that has a ``month`` column."""
         return cls(table)
 
-    @classmethod
-    def materialize(cls, spark, delivered: DataFrame, kind: str, slice_, path: str) -> "SharedCurrent":
-        """Pick the current rows of ``slice_`` (a :class:`Period`) once and
-        write them to ``path``, partitioned by month, rebalanced into
-        evenly sized files and sorted by day within each file."""
-        pick, schema = (current_sales, schemas.SALES_DAY) if kind == "sales_day" else (current_site, schemas.WSITE_DAY)
-        picked = pick(delivered, where=slice_.contains("day")).withColumn("month", F.trunc("day", "month"))
-        laid_out = picked.hint("rebalance", "month").sortWithinPartitions("day", "shop_id")
-        laid_out.write.mode("overwrite").partitionBy("month").parquet(path)
-        return cls(spark.read.schema(_with_month(schema)).parquet(path))
-
     def rows(self, period, scenarios: DataFrame | None) -> DataFrame:
         df = self.current
         if "month" in df.columns:
@@ -113,8 +98,3 @@ class SharedCurrent:
         if scenarios is not None:
             df = df.join(F.broadcast(scenarios.select("metric_id")), "metric_id", "left_semi")
         return df
-
-
-def _with_month(schema):
-    from pyspark.sql.types import DateType, StructField, StructType
-    return StructType(list(schema.fields) + [StructField("month", DateType())])

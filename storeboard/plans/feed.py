@@ -196,20 +196,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def feed_slice(as_of: dt.date) -> periods.Period:
-    """The day range covering every widget period of a reporting date."""
-    spans = [periods.trailing(as_of, 30), periods.ytd(as_of), periods.since_prev_month(as_of), periods.full_month(as_of)]
-    return periods.Period(min(p.start for p in spans), max(p.end for p in spans))
-
-
 def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list[str] = (),
                       entities: DataFrame | None = None) -> DataFrame:
     """All ten widgets' records in one plan, in (widget_pos, record_pos) order.
 
     ``sales`` and ``site`` are either delivered rows (each widget then picks
-    the current rows of its own period, with the period pushed to the scan)
-    or :class:`SharedCurrent` tables picked once for all widgets (see
-    :func:`shared_slices`)."""
+    the current rows of its own period, with the period pushed to the scan,
+    so a 15-day widget shuffles 15 days) or :class:`SharedCurrent` tables that
+    already hold current rows, such as the stored tables of a streaming load,
+    which every widget reads with month pruning and no second pick."""
     by = list(by)
     parts = [
         feed_points(sales, scenarios, products, as_of, by, entities),
@@ -221,15 +216,6 @@ def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list
     return _union(parts).select(*by, *RECORD_COLS)
 
 
-def shared_slices(spark, sales: DataFrame, site: DataFrame, as_of: dt.date, folder: str):
-    """Pick the current sales and site rows of the feed's slice once and
-    store them under ``folder``; every widget then reads its period from
-    there."""
-    span = feed_slice(as_of)
-    return (SharedCurrent.materialize(spark, sales, "sales_day", span, folder + "/sales_day"),
-            SharedCurrent.materialize(spark, site, "wsite_day", span, folder + "/wsite_day"))
-
-
 def record_json(records: DataFrame) -> Column:
     """One record as a JSON object ``{"key", "date", "value"}``, nulls kept."""
     return F.to_json(

@@ -2,6 +2,7 @@
 results do not depend on how the input is partitioned."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,13 +44,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert base == again
 
 
-def test_feed_widgets_read_the_shared_slice_not_the_deliveries(spark, sf001, tmp_path):
-    from storeboard.plans import feed
+def test_feed_over_stored_current_rows_does_not_pick_again(spark, sf001, tmp_path):
+    from storeboard.operators.current import SharedCurrent
+    from storeboard.plans import feed, loads
+    from storeboard.sources import tables
     t = ShopTables(spark, sf001)
-    sales, site = feed.shared_slices(spark, t.sales_day, t.wsite_day, AS_OF, str(tmp_path / "slice"))
-    df = feed.dashboard_records(sales, site, t.scenarios, t.products, AS_OF)
+    stored = {}
+    for kind, df in (("sales_day", t.sales_day), ("wsite_day", t.wsite_day)):
+        path = str(tmp_path / kind)
+        loads.load_facts(spark, kind, df, path, str(tmp_path / ("q_" + kind)))
+        stored[kind] = SharedCurrent.stored(tables.read_stored(spark, path, loads.FACTS[kind][0], {"month": loads.MONTH}))
+    df = feed.dashboard_records(stored["sales_day"], stored["wsite_day"], t.scenarios, t.products, AS_OF)
     plan = _plan(df)
-    assert "sales_day.parquet" not in plan and "wsite_day.parquet" not in plan
+    scanned = set(re.findall(r"Location: \w+\(\d+ paths?\)\[([^\]]*)\]", plan))
+    assert not any(p.endswith(("sales_day.parquet", "wsite_day.parquet")) for p in scanned), scanned
+    assert "WindowGroupLimit" not in plan
     assert "PartitionFilters: [isnotnull(month" in plan
     shared = sorted(tuple(r) for r in df.collect())
     direct = sorted(tuple(r) for r in feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, AS_OF).collect())
