@@ -293,7 +293,12 @@ def feed_push(spark: SparkSession, root: str, as_of=None, url: str | None = None
     t, d = _setup(spark, root, as_of)
     records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
     docs = feed.envelopes(records)
-    target = url or "file://" + fresh_path(spark, "outbox")
+    if url is None:
+        outbox = fresh_path(spark, "outbox")
+        if "://" in outbox and not outbox.startswith("file:"):
+            raise ValueError("a dry run writes to a local outbox; pass the endpoint url on a cluster")
+        url = "file://" + outbox.removeprefix("file:").removeprefix("//")
+    target = url
     return feed_io.push_documents(docs, target, user, password, transport or feed_io.http_transport)
 
 
