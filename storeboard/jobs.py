@@ -299,7 +299,7 @@ def feed_push(spark: SparkSession, root: str, as_of=None, url: str | None = None
             raise ValueError("a dry run writes to a local outbox; pass the endpoint url on a cluster")
         url = "file://" + outbox.removeprefix("file:").removeprefix("//")
     target = url
-    return feed_io.push_documents(docs, target, user, password, transport or feed_io.http_transport)
+    return feed_io.push_documents(docs, target, user, password, transport)
 
 
 # Loads, checks and merges.  Stored tables live under the work root unless a
