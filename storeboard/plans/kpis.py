@@ -39,6 +39,16 @@ def _sum(c: str | Column, name: str) -> Column:
     return F.sum(c).alias(name)
 
 
+def resum(c: str, name: str | None = None) -> Column:
+    """Sum of partial sums, kept at the type of a single sum: a revenue total
+    stays decimal(22,2) (ANSI mode raises rather than overflows), counts stay
+    bigint."""
+    total = F.sum(c)
+    if c in ("revenue",):
+        total = total.cast("decimal(22,2)")
+    return total.alias(name or c)
+
+
 def real_sales(sales: DataFrame | SharedCurrent, scenarios: DataFrame, period: periods.Period,
                measures: list[str]) -> DataFrame:
     """Current 'real' sales rows of a period, projected to the key and ``measures``.
@@ -72,7 +82,7 @@ def category_series(sales: DataFrame, scenarios: DataFrame, products: DataFrame,
     per_product = cur.groupBy(*by, "day", "prod_id").agg(_sum(measure, measure))
     wanted = products.where(where).select("prod_id")
     joined = per_product.join(wanted, "prod_id", "inner")
-    return joined.groupBy(*by, "day").agg(_sum(measure, measure))
+    return joined.groupBy(*by, "day").agg(resum(measure))
 
 
 def period_total(sales: DataFrame, scenarios: DataFrame, measure: str, period: periods.Period,
@@ -224,4 +234,4 @@ def units_by_type(sales, scenarios, products, as_of, by=()):
     cur = real_sales(sales, scenarios, periods.mtd(as_of), ["units"])
     per_product = cur.groupBy(*by, "day", "prod_id").agg(_sum("units", "units"))
     types = products.select("prod_id", "prod_type")
-    return per_product.join(types, "prod_id", "inner").groupBy(*by, "prod_type", "day").agg(_sum("units", "units"))
+    return per_product.join(types, "prod_id", "inner").groupBy(*by, "prod_type", "day").agg(resum("units"))

@@ -17,7 +17,7 @@ from storeboard import schemas
 from storeboard.functions import periods
 from storeboard.operators import stages as stage_ops
 from storeboard.operators.current import current_sales, current_site, scenario_rows
-from storeboard.plans.kpis import PROJECTED, REAL, real_sales
+from storeboard.plans.kpis import PROJECTED, REAL, real_sales, resum
 
 SALES_COLS = ["day", "shop_id", "prod_id", "metric_id", "loaded_at", "batch_id"]
 
@@ -65,7 +65,7 @@ def daily_revenue_by_category(sales, scenarios, products, as_of: dt.date) -> Dat
     cur = real_sales(sales, scenarios, periods.trailing(as_of, 14), ["revenue"])
     per_product = cur.groupBy("day", "prod_id").agg(F.sum("revenue").alias("revenue"))
     cats = products.select("prod_id", "prod_cat")
-    return per_product.join(cats, "prod_id").groupBy("day", "prod_cat").agg(F.sum("revenue").alias("revenue"))
+    return per_product.join(cats, "prod_id").groupBy("day", "prod_cat").agg(resum("revenue"))
 
 
 def category_revenue_by_month(sales, scenarios, products) -> DataFrame:
@@ -77,7 +77,7 @@ def category_revenue_by_month(sales, scenarios, products) -> DataFrame:
     )
     dims = products.select("prod_id", "prod_cat", "prod_type")
     return per_product.join(dims, "prod_id").groupBy("prod_cat", "prod_type", "month").agg(
-        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("n_rows").alias("n_rows")
+        resum("revenue"), resum("units"), resum("n_rows")
     )
 
 
@@ -98,7 +98,7 @@ def revenue_by_channel_country(sales, scenarios, shops) -> DataFrame:
     per_shop = cur.groupBy("shop_id", _month().alias("month")).agg(F.sum("revenue").alias("revenue"))
     dims = shops.select("shop_id", "channel", "country_code")
     return per_shop.join(dims, "shop_id").groupBy("channel", "country_code", "month").agg(
-        F.sum("revenue").alias("revenue"), F.countDistinct("shop_id").alias("n_shops")
+        resum("revenue"), F.countDistinct("shop_id").alias("n_shops")
     )
 
 
@@ -171,7 +171,7 @@ def orphan_sales(sales, products) -> DataFrame:
     )
     orphans = per_shop.join(products.select("prod_id"), "prod_id", "left_anti")
     return orphans.groupBy("prod_id", "metric_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("revenue").alias("revenue"),
+        resum("n_rows"), resum("revenue"),
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
         F.count(F.lit(1)).alias("n_shops"),
     )
@@ -215,7 +215,7 @@ def sales_outside_shop_dates(sales, scenarios, shops) -> DataFrame:
     return outside.groupBy("shop_id").agg(
         F.sum(F.when(before, F.col("n")).otherwise(0)).alias("n_before"),
         F.sum(F.when(after, F.col("n")).otherwise(0)).alias("n_after"),
-        F.sum("revenue").alias("revenue"),
+        resum("revenue"),
     )
 
 
