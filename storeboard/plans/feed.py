@@ -21,9 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeboard import schemas
-from storeboard.functions import periods
 from storeboard.functions.text import date_text, json_array, json_string_or_null, number_text
-from storeboard.operators.current import SharedCurrent
 from storeboard.operators.ordered import ordered_join
 from storeboard.plans import kpis
 

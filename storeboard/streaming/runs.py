@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField
 
 from storeboard.plans import loads
 from storeboard.sources import feed_io
@@ -58,9 +57,8 @@ def stream_site_activity(spark: SparkSession, source_dir: str, scenarios: DataFr
     result = f"{out_dir.rstrip('/')}/site_activity"
     stream_load(spark, "wsite_day", source_dir, out_dir, max_files_per_trigger,
                 [results.site_activity_hook(scenarios, p["table"], result)])
-    schema_month = StructField("month", DateType())
     df = spark.read.parquet(result)
-    return df.select("shop_id", F.col("month").cast(schema_month.dataType).alias("month"), "last_day",
+    return df.select("shop_id", F.col("month").cast("date").alias("month"), "last_day",
                      "visits", "unique_visitors", "active", "carts", "sales")
 
 
