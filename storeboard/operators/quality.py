@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -76,17 +76,22 @@ def product_rules(products: DataFrame) -> DataFrame:
 
     Within a group sharing (category, type, name), every row but the one of
     smallest id breaks uniqueness, even if that row is refused for another
-    rule.  A product id held by several rows is refused on all of them."""
+    rule.  A product id held by several rows is refused on all of them.
+
+    Group facts (rows per id, smallest id per name) are aggregated with a
+    map-side combine and joined back, so a group of copies holding a large
+    share of the catalogue is never sorted in one task."""
     triple = ["prod_cat", "prod_type", "prod_name"]
-    by_triple = Window.partitionBy(*triple)
-    by_id = Window.partitionBy("prod_id")
+    filled = F.col("prod_cat").isNotNull() & F.col("prod_type").isNotNull() & F.col("prod_name").isNotNull()
+    per_id = products.where(F.col("prod_id").isNotNull()).groupBy("prod_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+    per_name = products.where(filled).groupBy(*triple).agg(F.min("prod_id").alias("_first_id"))
+    rows = products.join(per_id, "prod_id", "left").join(per_name, triple, "left")
     checks = [
         ("not_null:prod_id", F.col("prod_id").isNull()),
-        ("primary_key", F.col("prod_id").isNotNull() & (F.count(F.lit(1)).over(by_id) > 1)),
+        ("primary_key", F.col("prod_id").isNotNull() & (F.col("_id_rows") > 1)),
         *[(f"not_null:{c}", F.col(c).isNull()) for c in triple],
         *[(f"length:{c}", F.char_length(F.col(c)) > n) for c, n in schemas.MAX_LENGTHS["products"].items()],
-        ("unique", F.col("prod_cat").isNotNull() & F.col("prod_type").isNotNull() & F.col("prod_name").isNotNull()
-         & (F.col("prod_id") != F.min("prod_id").over(by_triple))),
+        ("unique", filled & ~F.col("prod_id").eqNullSafe(F.col("_first_id"))),
     ]
     broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return products.withColumn("broken_rules", broken)
+    return rows.withColumn("broken_rules", broken).select(*products.columns, "broken_rules")
