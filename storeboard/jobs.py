@@ -428,3 +428,8 @@ def product_margin_by_type_30d(spark: SparkSession, root: str, as_of=None) -> Da
 def site_plan_vs_actual_daily(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t, d = _setup(spark, root, as_of)
     return reports.site_plan_vs_actual_daily(t.wsite_day, t.scenarios, d)
+
+
+def funnel_conversion_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return reports.funnel_conversion_history(t.wsite_day, t.scenarios, t.funnel_stages)

@@ -338,3 +338,21 @@ def site_plan_vs_actual_daily(site, scenarios, as_of: dt.date) -> DataFrame:
         _sum_if(real, "vis_p_sales", "actual_sales"),
         _sum_if(plan, "vis_p_sales", "planned_sales"),
     )
+
+
+def funnel_conversion_history(site, scenarios, funnel_stages) -> DataFrame:
+    """Actual conversion of each funnel stage per shop and calendar month over
+    all loaded months, beside the planned rate; sums count only the rows where
+    both the stage and its parent are known."""
+    stages = stage_ops.read_stages(funnel_stages)
+    cur = current_site(site, scenarios=scenario_rows(scenarios, REAL))
+    pairs = cur.select("shop_id", _month().alias("month"), F.inline(stage_ops.pairs_column(stages)))
+    both = F.col("value").isNotNull() & F.col("parent_value").isNotNull()
+    agg = pairs.groupBy("shop_id", "month", "stage").agg(
+        F.sum(F.when(both, F.col("value"))).alias("stage_sum"),
+        F.sum(F.when(both, F.col("parent_value"))).alias("parent_sum"),
+        F.first("rate_pct").alias("rate_pct"),
+    )
+    rate = F.when(F.col("parent_sum") != 0, F.col("stage_sum").cast("double") / F.col("parent_sum").cast("double"))
+    return agg.select("shop_id", "month", "stage", "stage_sum", "parent_sum", rate.alias("actual_rate"),
+                      (F.col("rate_pct") / F.lit(100.0)).alias("planned_rate"))
