@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
 
 def build_session_from_submit():
     from pyspark.sql import SparkSession
-    spark = SparkSession.builder.appName("storeboard").getOrCreate()
+    spark = SparkSession.builder.appName("storeboard").config("spark.ui.enabled", "false").getOrCreate()
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
