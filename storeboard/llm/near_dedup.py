@@ -141,39 +141,37 @@ def components(links: DataFrame) -> DataFrame:
 
 def linked(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, component) of the classes that link with another class."""
-    rows = classes.select("id", F.explode("keys").alias("key"))
+    rows = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     buckets = store(rows.join(shared, "key"), "buckets")
     known = docs.sparkSession.createDataFrame([], "id long, component long")
     if buckets.isEmpty():
         return known
     sets = store(stored_sets(docs, buckets.select("id").distinct(), size), "sets")
+    # Most documents are settled by the first one of a bucket that they share most bands with.
+    stars = buckets.join(buckets.groupBy("key").agg(F.min("id").alias("a")), "key").filter("a < id").groupBy("a", "id").agg(F.count("*").alias("bands"))
+    best = stars.groupBy(F.col("id").alias("b")).agg(F.max_by("a", F.struct("bands", -F.col("a"))).alias("a"))
+    known = extended(known, confirmed(best, sets, percent))
     leaders = 1
     while True:
-        labelled = buckets.join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
+        labelled = buckets.join(known, "id", "left").select("key", "id", "n_shingles", F.coalesce("component", "id").alias("part"))
         open_keys = labelled.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x < y").select("key")
-        buckets = store(labelled.join(open_keys, "key", "left_semi"), "buckets")
-        if buckets.isEmpty():
+        labelled = store(labelled.join(open_keys, "key", "left_semi"), "buckets")
+        if labelled.isEmpty():
             return known
         group = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
-        ends = buckets.groupBy("key", group.alias("g")).agg(F.min(F.struct("id", "part")).alias("x"), F.max(F.struct("id", "part")).alias("y"))
-        first = ends.select("key", F.explode(F.array_distinct(F.array("x", "y"))).alias("lead")).select("key", F.col("lead.id").alias("lead"), F.col("lead.part").alias("lead_part"))
-        first = store(first, "leaders")
-        pairs = buckets.join(first, "key").filter("part <> lead_part").groupBy("id", "lead").agg(F.count("*").alias("bands"))
-        pairs = store(pairs.select(F.col("lead").alias("a"), F.col("id").alias("b"), "bands"), "pairs")
-        # Most documents are settled by the leader that they share most bands with; the rest of the pairs follow.
-        best = pairs.groupBy("b").agg(F.max(F.struct("bands", (-F.col("a")).alias("minus"))).alias("x")).select((-F.col("x.minus")).alias("a"), "b")
-        known = extended(known, confirmed(best, sets, percent))
-        part = known.select(F.col("id"), "component")
-        rest = (
-            pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(part.select(F.col("id").alias("a"), F.col("component").alias("x")), "a", "left")
-            .join(part.select(F.col("id").alias("b"), F.col("component").alias("y")), "b", "left")
-            .filter("coalesce(x, a) <> coalesce(y, b)").select("a", "b")
+        ends = labelled.groupBy("key", group.alias("g")).agg(F.min("id").alias("x"), F.max("id").alias("y"))
+        leading = ends.select(F.explode(F.array("x", "y")).alias("id")).distinct().withColumn("leads", F.lit(True))
+        labelled = store(labelled.join(leading, "id", "left").withColumn("leads", F.col("leads").isNotNull()), "leaders")
+        # A leader meets all documents that share a bucket with it, so no pair is met twice.
+        meet = (
+            (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (~F.col("y.leads") | (F.col("x.id") < F.col("y.id")))
+            & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
         )
-        known = extended(known, confirmed(rest.join(best, ["a", "b"], "left_anti"), sets, percent))
-        buckets = buckets.join(first.select("key", F.col("lead").alias("id")), ["key", "id"], "left_anti").select("key", "id")
-        leaders *= 2
+        pairs = labelled.filter("leads").alias("x").join(labelled.alias("y"), meet).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        known = extended(known, confirmed(pairs.distinct(), sets, percent))
+        buckets = labelled.filter("not leads").select("key", "id", "n_shingles")
+        leaders *= 4
 
 
 def extended(known: DataFrame, links: DataFrame) -> DataFrame:
