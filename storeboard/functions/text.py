@@ -24,3 +24,11 @@ def json_array(*items: Column) -> Column:
 
 def date_text(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
+
+
+def with_value(fields: Column, value_json: Column) -> Column:
+    """``fields`` as a JSON object whose last member, ``value``, is JSON already.
+
+    The value is put in as text, whatever its size, instead of being parsed."""
+    head = F.to_json(fields, {"ignoreNullFields": "false"})
+    return F.concat(F.substring(head, F.lit(1), F.length(head) - 1), F.lit(',"value":'), F.coalesce(value_json, F.lit("null")), F.lit("}"))

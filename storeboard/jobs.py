@@ -288,18 +288,14 @@ def feed_json_roundtrip(spark: SparkSession, root: str, as_of=None) -> DataFrame
 def feed_push(spark: SparkSession, root: str, as_of=None, url: str | None = None,
               user: str = "feed", password: str = "", transport=None) -> DataFrame:
     """Publish the dashboard document to ``url`` with basic auth and return
-    the receipts.  Without a URL the documents go to a fresh outbox folder
-    (a ``file://`` endpoint), which is how a dry run is done."""
+    the receipts.  Without a URL nothing is sent: the documents go to a fresh
+    outbox folder below the work root."""
     t, d = _setup(spark, root, as_of)
     records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
     docs = feed.envelopes(records)
     if url is None:
-        outbox = fresh_path(spark, "outbox")
-        if "://" in outbox and not outbox.startswith("file:"):
-            raise ValueError("a dry run writes to a local outbox; pass the endpoint url on a cluster")
-        url = "file://" + outbox.removeprefix("file:").removeprefix("//")
-    target = url
-    return feed_io.push_documents(docs, target, user, password, transport)
+        return feed_io.file_documents(docs, fresh_path(spark, "outbox"))
+    return feed_io.push_documents(docs, url, user, password, transport)
 
 
 # Loads, checks and merges.  Stored tables live under the work root unless a
@@ -394,7 +390,8 @@ def plan_units_price(spark: SparkSession, root: str, as_of=None, year=None, out:
     stored = plan.withColumn("metric_id", F.lit(1).cast("long")).withColumn("month", F.trunc("day", "month"))
     tables.replace_partitions(stored, path, ["metric_id", "month"])
     back = spark.read.parquet(path)
-    return back.where((F.col("metric_id") == 1) & (F.year("day") == y)).select(
+    of_year = F.col("month").between(dt.date(y, 1, 1), dt.date(y, 12, 31))
+    return back.where((F.col("metric_id") == 1) & of_year).select(
         "day", "prod_id", "revenue", "units", "price", "cost")
 
 

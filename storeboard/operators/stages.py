@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from storeboard import schemas
 
-MAX_STAGES = 64
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -27,10 +25,8 @@ class Stage:
 
 
 def read_stages(funnel_stages: DataFrame) -> list[Stage]:
-    """The stage rows, ordered by position; refuses an oversized table."""
-    rows = funnel_stages.limit(MAX_STAGES + 1).collect()
-    if len(rows) > MAX_STAGES:
-        raise ValueError(f"funnel_stages holds more than {MAX_STAGES} rows")
+    """The stage rows, ordered by position."""
+    rows = funnel_stages.collect()
     out = [Stage(r["stage"], r["parent_stage"], r["rate_pct"], r["stage_pos"]) for r in rows]
     return sorted(out, key=lambda s: (s.pos if s.pos is not None else 1 << 30, s.stage))
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeboard import schemas
-from storeboard.functions.text import date_text, json_array, json_string_or_null, number_text
+from storeboard.functions.text import date_text, json_array, json_string_or_null, number_text, with_value
 from storeboard.operators.ordered import ordered_join
 from storeboard.plans import kpis
 
@@ -216,10 +216,7 @@ def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list
 
 def record_json(records: DataFrame) -> Column:
     """One record as a JSON object ``{"key", "date", "value"}``, nulls kept."""
-    return F.to_json(
-        F.struct(F.col("key"), F.col("date"), F.parse_json(F.col("value_json")).alias("value")),
-        {"ignoreNullFields": "false"},
-    )
+    return with_value(F.struct("key", "date"), F.col("value_json"))
 
 
 def envelopes(records: DataFrame, batch_by: list[str] = (), batch: Column | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ loaded; they go to a quarantine table with the reason.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,15 +64,49 @@ def assert_unique(df: DataFrame, key: list[str], what: str) -> None:
         raise KeyViolation(f"{what}: key {tuple(dup[0][c] for c in key)} is held by {dup[0]['n']} rows")
 
 
-def read_fact_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_fact_table(spark: SparkSession, path: str, kind: str, months: list | None = None) -> DataFrame:
+    """The loaded rows, of all months or of the given ones only; a table that
+    no delivery has reached yet has no rows."""
     schema = FACTS[kind][0]
-    return tables.read_stored(spark, path, schema, {"month": MONTH}).select(*schema.fieldNames())
+    if not tables.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = tables.read_stored(spark, path, schema, {"month": MONTH})
+    if months is not None:
+        stored = stored.where(F.col("month").isin(months))
+    return stored.select(*schema.fieldNames())
+
+
+def touched_months(delivery: DataFrame) -> list:
+    """First days of the months that a delivery has rows for."""
+    month = F.trunc("day", "month").alias("month")
+    return [r["month"] for r in delivery.select(month).where("month is not null").distinct().collect()]
+
+
+def finish_swaps(spark: SparkSession, table_path: str) -> None:
+    """Complete merges that stopped after writing their months.
+
+    A merge writes its months beside the table first.  Months that were written
+    in full but not marked as applied are put in place again, which repeats the
+    same result, before anything else reads or changes the table."""
+    for staging in tables.subfolders(spark, staging_root(table_path)):
+        if tables.path_exists(spark, f"{staging}/_SUCCESS") and not tables.path_exists(spark, f"{staging}/_APPLIED"):
+            apply_months(spark, staging, table_path)
+
+
+def staging_root(table_path: str) -> str:
+    return table_path.rstrip("/") + "_months"
+
+
+def apply_months(spark: SparkSession, staging: str, table_path: str) -> None:
+    tables.replace_partitions(spark.read.parquet(staging), table_path, ["month"])
+    tables.touch(spark, f"{staging}/_APPLIED")
 
 
 def load_facts(spark: SparkSession, kind: str, delivered: DataFrame, table_path: str,
                quarantine_path: str) -> DataFrame:
     """Load delivered fact rows: quarantine NULL keys, keep the latest
     delivery per key, write the table partitioned by month, replacing it."""
+    finish_swaps(spark, table_path)  # none may be left to undo this load later
     schema, key, _ = FACTS[kind]
     typed = delivered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     tables.replace_table(null_key_rows(typed, key), quarantine_path)
@@ -82,24 +117,21 @@ def load_facts(spark: SparkSession, kind: str, delivered: DataFrame, table_path:
 
 def merge_facts(spark: SparkSession, kind: str, table_path: str, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into a loaded fact table by key, newest delivery
-    winning, rewriting only the months the delivery touches.  Merging the
-    same delivery again changes nothing."""
+    winning, reading and rewriting only the months the delivery touches.
+
+    Merging the same delivery again changes nothing, and a merge that was
+    stopped at any point is completed by the next one."""
+    finish_swaps(spark, table_path)
     schema, key, _ = FACTS[kind]
     typed = delivery.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     typed = typed.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    months = [r["month"] for r in typed.select(F.trunc("day", "month").alias("month")).distinct().collect()]
+    months = touched_months(typed)
     if not months:
         return read_fact_table(spark, table_path, kind)
-    stored = read_fact_table(spark, table_path, kind) if tables.path_exists(spark, table_path) else None
-    combined = typed
-    if stored is not None:
-        touched = stored.where(F.trunc("day", "month").isin(months))
-        combined = touched.unionByName(typed)
-    merged = month_layout(current_facts(kind, combined))
-    staging = fresh_path(spark, "staging")
-    merged.write.mode("overwrite").partitionBy("month").parquet(staging)
-    staged = tables.read_stored(spark, staging, schema, {"month": MONTH})
-    tables.replace_partitions(staged, table_path, ["month"])
+    combined = read_fact_table(spark, table_path, kind, months).unionByName(typed)
+    staging = f"{staging_root(table_path)}/{uuid.uuid4().hex}"
+    month_layout(current_facts(kind, combined)).write.partitionBy("month").parquet(staging)
+    apply_months(spark, staging, table_path)
     tables.remove_own_path(spark, staging)
     return read_fact_table(spark, table_path, kind)
 
@@ -154,9 +186,9 @@ def store_site_plan(spark: SparkSession, loaded_site: DataFrame, plan: DataFrame
     )
     table = keep.unionByName(tagged)
     staging = fresh_path(spark, "staging")
-    tables.with_month(table).write.mode("overwrite").partitionBy("month").parquet(staging)
+    tables.with_month(table).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(staging)
     staged = spark.read.parquet(staging)
     assert_unique(staged, schemas.SITE_KEY, "site fact table")
-    tables.replace_table(staged, table_path, ["month"])
+    tables.replace_table(staged.hint("rebalance", "month"), table_path, ["month"])
     tables.remove_own_path(spark, staging)
     return spark.read.parquet(table_path).select(*SITE_FACT_COLS)

@@ -94,8 +94,8 @@ def product_mix(daily: DataFrame, products: DataFrame, year: int, carry: list[st
     """Chain-wide planned revenue per product and day of ``year``.
 
     ``R(d)`` (all shops' revenue targets of the day) has one row per day and is
-    broadcast; each catalogue row is expanded over the year's days in place, so
-    the product side is never shuffled.  ``revenue = R(d) x w / sum(w)``."""
+    broadcast; the catalogue is spread over the cluster before each row is
+    expanded over the year's days, so only the short rows are shuffled.  ``revenue = R(d) x w / sum(w)``."""
     start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
     days = F.sequence(F.lit(start), F.lit(end))
     per_day = daily.where((F.col("measure") == "revenue") & F.col("day").between(F.lit(start), F.lit(end))) \
@@ -104,7 +104,10 @@ def product_mix(daily: DataFrame, products: DataFrame, year: int, carry: list[st
     r = calendar.join(per_day, "day", "left").select("day", F.coalesce(F.col("r"), F.lit(0.0)).alias("r"))
     weight = F.coalesce(F.col("mix_weight"), F.lit(0.0))
     total = products.agg(F.sum(weight)).scalar()
-    expanded = products.select("prod_id", weight.alias("w"), *carry, F.explode(days).alias("day"))
+    # An explicit number keeps adaptive execution from joining the small parts into one task again.
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = products.select("prod_id", weight.alias("w"), *carry).repartition(tasks, "prod_id")
+    expanded = spread.select("prod_id", "w", *carry, F.explode(days).alias("day"))
     out = expanded.join(F.broadcast(r), "day")
     revenue = F.when(total != 0, F.col("r") * F.col("w") / total)
     return out.select("day", "prod_id", revenue.alias("revenue"), *carry)

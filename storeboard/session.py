@@ -14,19 +14,21 @@ AS_OF_ENV = "STOREBOARD_AS_OF"
 WAREHOUSE_CONF = "spark.storeboard.warehouse"
 
 
-def build_session(master: str = "local[*]", app: str = "storeboard", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
-    spark = (
+def build_session(master: str = "local[*]", app: str = "storeboard", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
+
+    The number of shuffle partitions stays Spark's or the submitter's unless it is given."""
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
-    return spark
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:

@@ -80,3 +80,18 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path``, none if it doesn't exist."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file that marks a step as done."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True).close()

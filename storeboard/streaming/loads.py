@@ -28,11 +28,6 @@ from storeboard.sources import tables
 BatchHook = Callable[[SparkSession, DataFrame, list], None]
 
 
-def _touched_months(batch: DataFrame) -> list:
-    return [r["month"] for r in batch.select(F.trunc("day", "month").alias("month"))
-            .where(F.col("month").isNotNull()).distinct().collect()]
-
-
 def start_fact_stream(spark: SparkSession, kind: str, source_dir: str, table_path: str, checkpoint: str,
                       quarantine_path: str, max_files_per_trigger: int | None = None,
                       on_batch: list[BatchHook] = (), available_now: bool = True):
@@ -47,14 +42,15 @@ def start_fact_stream(spark: SparkSession, kind: str, source_dir: str, table_pat
     stream = reader.parquet(source_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        typed = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).persist()
         bad = loads.null_key_rows(typed, key)
         bad.withColumn("stream_batch", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("stream_batch").parquet(quarantine_path)
-        months = _touched_months(typed)
         loads.merge_facts(spark, kind, table_path, typed)
+        months = loads.touched_months(typed)
         for hook in on_batch:
             hook(spark, typed, months)
+        typed.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,11 +67,10 @@ def run_until_idle(query) -> None:
 def refresh_months(spark: SparkSession, table_path: str, months: list, compute: Callable[[DataFrame], DataFrame],
                    source: DataFrame) -> None:
     """Recompute a month-partitioned result for ``months`` from ``source``
-    (the stored current rows) and replace just those months."""
+    (the stored current rows of these months) and replace just those months."""
     if not months:
         return
-    rows = source.where(F.trunc("day", "month").isin(months))
-    result = compute(rows)
+    result = compute(source)
     if "month" not in result.columns:
         result = tables.with_month(result)
     tables.replace_partitions(result, table_path, ["month"])

@@ -35,14 +35,14 @@ def monthly_site_activity(current_site: DataFrame, scenarios: DataFrame) -> Data
 
 def daily_revenue_hook(scenarios: DataFrame, facts_path: str, result_path: str):
     def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
-        current = loads.read_fact_table(spark, facts_path, "sales_day")
+        current = loads.read_fact_table(spark, facts_path, "sales_day", months)
         refresh_months(spark, result_path, months, lambda rows: daily_revenue(rows, scenarios), current)
     return hook
 
 
 def site_activity_hook(scenarios: DataFrame, facts_path: str, result_path: str):
     def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
-        current = loads.read_fact_table(spark, facts_path, "wsite_day")
+        current = loads.read_fact_table(spark, facts_path, "wsite_day", months)
         refresh_months(spark, result_path, months, lambda rows: monthly_site_activity(rows, scenarios), current)
     return hook
 

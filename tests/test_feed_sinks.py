@@ -44,7 +44,7 @@ class RecordingTransport:
         assert headers["Authorization"].startswith("Basic ")
         with open(os.path.join(self.folder, headers["X-Feed-Batch-Id"] + ".json"), "wb") as fh:
             fh.write(body)
-        return self.status, "ok" if self.status < 300 else "refused"
+        return self.status, "x" * 5000 if self.status < 300 else "refused", {"Delivery-Id": headers["X-Feed-Batch-Id"]}
 
 
 def test_push_delivers_every_document_once(spark, small):
@@ -56,6 +56,7 @@ def test_push_delivers_every_document_once(spark, small):
                                       RecordingTransport(folder)).collect()
     assert len(receipts) == docs.count() == len(os.listdir(folder))
     assert all(r["status"] == 200 for r in receipts)
+    assert all(r["response"] == "x" * 5000 and r["headers"] == {"Delivery-Id": r["body_sha256"]} for r in receipts)
     for name in os.listdir(folder):
         assert "data" in json.loads(open(os.path.join(folder, name)).read())
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -51,6 +52,38 @@ def test_merge_equals_full_load_for_any_split(spark):
         assert once == full == twice
 
 
+def test_next_merge_completes_one_that_stopped_during_its_swap(spark, monkeypatch):
+    sales = frames(spark)["sales_day"]
+    path = tempfile.mkdtemp(prefix="swap-") + "/t"
+    loads.load_facts(spark, "sales_day", sales.where("batch_id < 108"), path, path + "_q")
+    lost = loads.touched_months(sales.where("batch_id >= 108"))[0]
+
+    def stop_after_losing_a_month(spark, staging, table_path):
+        shutil.move(f"{table_path}/month={lost}", tempfile.mkdtemp(prefix="lost-"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "apply_months", stop_after_losing_a_month)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.merge_facts(spark, "sales_day", path, sales.where("batch_id >= 108"))
+    after = loads.merge_facts(spark, "sales_day", path, sales.where("batch_id >= 108"))
+    assert _rows(after) == _rows(loads.current_facts("sales_day", sales))
+
+
+def test_first_delivery_with_only_null_keys_leaves_an_empty_table(spark):
+    path = tempfile.mkdtemp(prefix="empty-") + "/t"
+    nulls = frames(spark)["sales_day"].withColumn("shop_id", F.lit(None).cast("long"))
+    assert loads.merge_facts(spark, "sales_day", path, nulls).count() == 0
+
+
+def test_merge_reads_only_the_months_of_the_delivery(spark):
+    sales = frames(spark)["sales_day"]
+    path = tempfile.mkdtemp(prefix="prune-") + "/t"
+    loads.load_facts(spark, "sales_day", sales, path, path + "_q")
+    plan = loads.read_fact_table(spark, path, "sales_day", [D(2014, 3, 1)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+
+
 def test_site_plan_write_refuses_duplicate_keys(spark):
     t = frames(spark)
     loaded = loads.current_facts("wsite_day", t["wsite_day"])
