@@ -8,6 +8,7 @@ that refer to it.  Reading an archive joins revisits with their responses again.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 from collections.abc import Iterator
@@ -47,10 +48,12 @@ def header(*fields: tuple[str, Column]) -> Column:
 
 def write_archive(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-    least_bytes: int = 0, date: datetime | None = None,
+    least_bytes: int = 0, date: datetime | None = None, compression: str = "gzip",
 ) -> None:
     """Write one WARC record for each row of ``pages`` into files below ``path``.
 
+    Each file is one gzip stream unless ``compression`` is ``none``.
+
     Payloads of ``least_bytes`` or more are stored once, by the row with the largest id.
     A null payload is an empty one; a null URL gives no target line, and white space in a
     URL is percent-encoded.  A row without an id always is a response of its own.  Rows
@@ -82,7 +85,7 @@ def write_archive(
         ("Content-Length", F.octet_length(block).cast("string")),
     )
     # Every record ends with two line breaks, which the text writer puts after each row.
-    rows.select(F.concat(F.lit(f"WARC/1.1{LINE}"), fields, F.lit(LINE), block)).write.option("lineSep", LINE + LINE).text(path)
+    rows.select(F.concat(F.lit(f"WARC/1.1{LINE}"), fields, F.lit(LINE), block)).write.option("lineSep", LINE + LINE).option("compression", compression).text(path)
 
 
 def parsed(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -113,7 +116,10 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = False) -> Data
         for batch in batches:
             for content in batch.column("content"):
                 out, held = [], 0
-                for fields, body in parsed(memoryview(content.as_py())):
+                data = content.as_py()
+                if data[:2] == b"\x1f\x8b":
+                    data = gzip.decompress(data)
+                for fields, body in parsed(memoryview(data)):
                     own = fields["WARC-Type"] == "response"
                     page = fields.get("Page-ID")
                     digest = base64.b32encode(hashlib.sha1(body).digest()).decode() if own else None

@@ -55,7 +55,7 @@ def test_archive_gives_every_payload_back(spark):
     ]
     for least, originals in ((0, {1: 9, 2: 9, 3: 4}), (1, {1: 9, 2: 9})):
         path = tempfile.mkdtemp(prefix="archive-") + "/warc"
-        warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path, least_bytes=least)
+        warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path, least_bytes=least, compression="gzip" if least else "none")
         got = {r.page_id: r for r in warc.read_archive(spark, path, payloads=True).collect()}
         for page, _, html in pages:
             data = (html or "").encode()
