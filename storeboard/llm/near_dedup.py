@@ -8,11 +8,11 @@ and two sketches agree in a coordinate with the probability of the sets' Jaccard
 similarity, concentrated as for independent hashes.  Bands of coordinates are joined
 to find candidates; the full sets decide.
 
-Copies (equal sets) are one class from the start.  Within a band's bucket documents
-are compared with a few leaders, not with each other; documents already known to be
-connected are not compared again, and the leaders then leave the bucket.  That goes
-on until no bucket holds two documents that might still link two components, so no
-bucket is enumerated in pairs just because it is large, and none is capped.
+Copies (equal sets) are one class from the start.  Documents are first compared with the
+most central ones of their buckets, not with each other.  Where a bucket still holds
+several components, its documents meet again if they also share one of their rarest
+shingles, which all similar sets do.  So no bucket is enumerated in pairs just because it
+is large, and none is capped.
 """
 
 from __future__ import annotations
@@ -139,39 +139,80 @@ def components(links: DataFrame) -> DataFrame:
         links = store(down.filter("a <> b").distinct(), "links")
 
 
+def open_buckets(buckets: DataFrame, known: DataFrame) -> DataFrame:
+    """(key, id, part) of the buckets that hold documents of several components."""
+    labelled = buckets.join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
+    several = labelled.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x < y").select("key")
+    return labelled.join(several, "key", "left_semi")
+
+
+def central_pairs(buckets: DataFrame) -> DataFrame:
+    """(a, b): each document b with the one of its leaders that it shares most bands with, and the most central one.
+
+    A bucket's leader is its document that meets most others over all bands, as the
+    original of a group of altered copies does.
+    """
+    central = buckets.groupBy("id").agg(F.sum("n").alias("meets"))
+    leaders = buckets.join(central, "id").groupBy("key").agg(F.max(F.struct("meets", (-F.col("id")).alias("minus"))).alias("first"))
+    stars = buckets.join(leaders, "key").filter("id <> -first.minus").groupBy("id", "first").agg(F.count("*").alias("bands"))
+    chosen = stars.groupBy("id").agg(F.max("first").alias("x"), F.max_by("first", F.struct("bands", "first")).alias("y"))
+    chosen = chosen.select(F.explode(F.array(-F.col("x.minus"), -F.col("y.minus"))).alias("a"), F.col("id").alias("b"))
+    return chosen.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def rare_first(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """(id, n, shingle, at): the rarest shingles of the ``wanted`` documents that another of them has.
+
+    ``at`` is the place in the order of rarity.  Only places are given at which the first
+    shingle shared by two documents can stand if they share ``percent`` of their union.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks(batches, "shingles", BLOCK_BYTES):
+            each = [np.frombuffer(v.as_buffer(), np.int64) for v in rows.column("shingles")]
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(each, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    unpacked = store(sets.join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>"), "open_sets")
+    each = unpacked.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("docs")).filter("docs > 1")
+    ordered = each.join(shared, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("common"))
+    alone = F.col("n") - F.size("common")  # shingles that no other document has come first
+    places = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
+    first = ordered.filter(places > 0).select("id", "n", alone.alias("alone"), F.posexplode(F.slice("common", F.lit(1), places.cast("int"))).alias("at", "x"))
+    return first.select("id", "n", F.col("x.shingle").alias("shingle"), (F.col("alone") + F.col("at")).alias("at"))
+
+
+def remaining_pairs(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of different components that share a band and can still be similar enough.
+
+    Two similar sets share one of their rarest shingles, and enough shingles follow it in
+    both.  Altered copies that are too far from each other differ in just those, so they
+    don't meet, however many there are.
+    """
+    of_id = labelled.groupBy("id", "part").agg(F.collect_set("key").alias("keys"))
+    rare = store(rare_first(sets, of_id.select("id"), percent).join(of_id, "id"), "rare")
+    meet = (
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.part") != F.col("y.part"))
+        & ((100 + percent) * F.least(F.expr("x.n - x.at"), F.expr("y.n - y.at")) >= percent * (F.col("x.n") + F.col("y.n")))
+        & F.arrays_overlap("x.keys", "y.keys")
+    )
+    return rare.alias("x").join(rare.alias("y"), meet).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def linked(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, component) of the classes that link with another class."""
-    rows = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    rows = classes.select("id", F.explode("keys").alias("key"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = store(rows.join(shared, "key"), "buckets")
     known = docs.sparkSession.createDataFrame([], "id long, component long")
     if buckets.isEmpty():
         return known
     sets = store(stored_sets(docs, buckets.select("id").distinct(), size), "sets")
-    # Most documents are settled by the first one of a bucket that they share most bands with.
-    stars = buckets.join(buckets.groupBy("key").agg(F.min("id").alias("a")), "key").filter("a < id").groupBy("a", "id").agg(F.count("*").alias("bands"))
-    best = stars.groupBy(F.col("id").alias("b")).agg(F.max_by("a", F.struct("bands", -F.col("a"))).alias("a"))
-    known = extended(known, confirmed(best, sets, percent))
-    leaders = 1
-    while True:
-        labelled = buckets.join(known, "id", "left").select("key", "id", "n_shingles", F.coalesce("component", "id").alias("part"))
-        open_keys = labelled.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x < y").select("key")
-        labelled = store(labelled.join(open_keys, "key", "left_semi"), "buckets")
-        if labelled.isEmpty():
-            return known
-        group = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
-        ends = labelled.groupBy("key", group.alias("g")).agg(F.min("id").alias("x"), F.max("id").alias("y"))
-        leading = ends.select(F.explode(F.array("x", "y")).alias("id")).distinct().withColumn("leads", F.lit(True))
-        labelled = store(labelled.join(leading, "id", "left").withColumn("leads", F.col("leads").isNotNull()), "leaders")
-        # A leader meets all documents that share a bucket with it, so no pair is met twice.
-        meet = (
-            (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (~F.col("y.leads") | (F.col("x.id") < F.col("y.id")))
-            & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-        )
-        pairs = labelled.filter("leads").alias("x").join(labelled.alias("y"), meet).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        known = extended(known, confirmed(pairs.distinct(), sets, percent))
-        buckets = labelled.filter("not leads").select("key", "id", "n_shingles")
-        leaders *= 4
+    known = extended(known, confirmed(central_pairs(buckets), sets, percent))
+    labelled = store(open_buckets(buckets, known), "open_buckets")
+    if labelled.isEmpty():
+        return known
+    return extended(known, confirmed(remaining_pairs(labelled, sets, percent), sets, percent))
 
 
 def extended(known: DataFrame, links: DataFrame) -> DataFrame:

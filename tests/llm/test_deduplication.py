@@ -1,9 +1,10 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
 from storeboard.llm import line_dedup, near_dedup, substring_dedup
-from tests.llm.samples import SCHEMA, corpus, words
+from tests.llm.samples import SCHEMA, corpus, prose, words
 
 
 def components(rows):
@@ -30,6 +31,22 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == components(rows)
 
 
+def test_altered_copies_of_one_text_link_as_all_pairs_do(spark):
+    # Made-up copies with few to many changed words; some are copies of altered copies.
+    pick, texts = random.Random(3), [words(prose(1, 150))]
+    for i in range(120):
+        changed = list(pick.choice(texts[-5:]) if i % 3 == 0 else texts[0])
+        for _ in range(pick.randint(1, 5)):
+            changed[pick.randrange(len(changed))] = f"new{pick.randrange(60)}"
+        texts.append(changed[: pick.choice([len(changed), len(changed) - 6])])
+    numbers = pick.sample(range(1000), len(texts))
+    rows = [(i, " ".join(t), "en", "web", 1) for i, t in zip(numbers, texts, strict=True)]
+    expected = components(rows)
+    assert 5 < sum(kept for *_, kept in expected.values()) < 100
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
+
+
 def test_repeated_passages_equal_a_scan_in_order(spark):
     rows, seen, expected = corpus(), {}, {}
     for i, text, *_ in sorted(rows):
