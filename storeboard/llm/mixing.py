@@ -17,9 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeboard.llm.tables import store
+from storeboard.llm.tables import store, word_count
 
-WORD = r"[^\x20\x09-\x0D]+"
 FAN_IN = 64
 WEIGHTS = (3, 1, 2)
 
@@ -107,8 +106,7 @@ def mixed(
     copies, rounded.  Rows that repeat an id within a source are rounded as one document.
     The same table always gives the same mix.  An empty table gives an empty result.
     """
-    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    rows = store(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size")), "sizes")
+    rows = store(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = store(source_targets(totals, share, most, weights).withColumn("expected", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))), "targets")
     whole = F.floor("expected")

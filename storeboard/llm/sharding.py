@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeboard.llm.tables import word_count
+
 BUNDLES = 4096
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def pack(vectors: np.ndarray, bins: int) -> np.ndarray:
@@ -38,7 +39,7 @@ def sharded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sha
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = (F.octet_length(text) + 1).cast("long")
-    row = docs.select(F.struct(*columns).alias("row"), F.xxhash64(text, size).alias("group"), F.xxhash64(F.col(id_col)).alias("spread"), size.alias("size"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"))
+    row = docs.select(F.struct(*columns).alias("row"), F.xxhash64(text, size).alias("group"), F.xxhash64(F.col(id_col)).alias("spread"), size.alias("size"), word_count(text).alias("words"))
     sums = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count("*").alias("rows")]
     groups = row.groupBy("group").agg(*sums)
     total = groups.agg(*(F.sum(c).alias(c) for c in ("size", "words", "rows"))).first()

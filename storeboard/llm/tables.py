@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeboard.session import fresh_path
 
@@ -28,6 +29,15 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def word_count(text: Column) -> Column:
+    """Number of words, runs of anything but ASCII white space; 0 for null.
+
+    Each word becomes one letter to count, so no list of a long text's words is held.
+    """
+    marks = F.regexp_replace(text, r"[^\x20\x09-\x0D]+", "x")
+    return F.coalesce(F.length(marks) - F.length(F.replace(marks, F.lit("x"), F.lit(""))), F.lit(0)).cast("long")
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose texts hold about ``max_bytes``.
 

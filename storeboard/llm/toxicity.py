@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from storeboard.llm.tables import blocks
 from storeboard.llm.words import LOWER, SPACE, mix, text_bytes
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 LENGTH = 5
 BUCKETS = 1 << 20
 MOST_TERMS = 1024
