@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeboard import schemas
-from storeboard.plans import feed, kpis, loads, planning, reports
+from storeboard.functions import periods
+from storeboard.operators.current import SharedCurrent
+from storeboard.plans import comparisons, feed, kpis, loads, planning, reports
 from storeboard.session import fresh_path, resolve_as_of, work_root
 from storeboard.sources import feed_io, jdbc, tables
 from storeboard.sources.tables import ShopTables
 
 
+#: A database inside this process, which only a local session shares with its executors.
+LOCAL_DATABASE = "jdbc:derby:memory:storeboard;create=true"
+
+
 def _setup(spark: SparkSession, root: str, as_of) -> tuple[ShopTables, dt.date]:
     return ShopTables(spark, root), resolve_as_of(spark, as_of)
 
@@ -242,17 +248,21 @@ def _feed_folder(spark: SparkSession, out: str | None) -> str:
     return out or work_root(spark).rstrip("/") + "/feeds"
 
 
+def _publish(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
+    """Store feed records and their document below ``folder``; returns the stored records."""
+    feed_io.write_records(records, folder + "/records")
+    stored = feed_io.read_records(spark, folder + "/records")
+    feed_io.write_documents(feed.envelopes(stored), folder + "/document")
+    return stored
+
+
 def dashboard_feed(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """The whole reporting run: compute all widget records, store them,
     publish one ``{"data": [...]}`` document for the date (a rerun replaces
     it) and return the stored records."""
     t, d = _setup(spark, root, as_of)
-    folder = f"{_feed_folder(spark, out)}/as_of={d.isoformat()}"
     records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
-    feed_io.write_records(records, folder + "/records")
-    stored = feed_io.read_records(spark, folder + "/records")
-    feed_io.write_documents(feed.envelopes(stored), folder + "/document")
-    return stored
+    return _publish(spark, records, f"{_feed_folder(spark, out)}/as_of={d.isoformat()}")
 
 
 def feed_envelope(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -265,10 +275,7 @@ def shop_feed_envelopes(spark: SparkSession, root: str, as_of=None, out: str | N
     """One feed document per shop, each from that shop's rows alone, written
     to ``out/shops/as_of=DATE/batch=SHOP`` and returned as a table."""
     t, d = _setup(spark, root, as_of)
-    by = ["shop_id"]
-    entities = feed.feed_entities(t.sales_day, t.wsite_day, by)
-    records = feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, d, by, entities)
-    docs = feed.envelopes(records, by, F.col("shop_id").cast("string"))
+    docs = feed.shop_documents(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
     folder = f"{_feed_folder(spark, out)}/shops/as_of={d.isoformat()}"
     docs.write.mode("overwrite").parquet(folder + "/table")
     stored = spark.read.parquet(folder + "/table")
@@ -276,6 +283,17 @@ def shop_feed_envelopes(spark: SparkSession, root: str, as_of=None, out: str | N
     return stored
 
 
+def shop_feed_delivery(spark: SparkSession, root: str, as_of=None, url: str | None = None, user: str = "feed",
+                       password: str = "", transport=None) -> DataFrame:
+    """Send every shop's feed document in a request of its own and keep the
+    whole answers, as a stored table."""
+    if url is None:
+        raise ValueError("shop_feed_delivery needs the url of the service")
+    docs = shop_feed_envelopes(spark, root, as_of)
+    answers = feed_io.push_documents(docs, url, user, password, transport)
+    return answers.select("batch", "status", F.to_json("headers").alias("headers"), F.col("response").alias("body"))
+
+
 def feed_json_roundtrip(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Write the dashboard feed as JSON text to a fresh folder and read it back."""
     t, d = _setup(spark, root, as_of)
@@ -323,11 +341,32 @@ def load_products(spark: SparkSession, root: str, as_of=None, out: str | None =
                                _table_folder(spark, out, "quarantine/products"))
 
 
+def load_scenarios(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return loads.load_scenarios(spark, t.scenarios, _table_folder(spark, out, "scenarios"),
+                                _table_folder(spark, out, "quarantine/scenarios"))
+
+
 def load_targets(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     t = ShopTables(spark, root)
     return loads.load_targets(spark, t.targets, _table_folder(spark, out, "targets"))
 
 
+def rebuild_warehouse(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Load all five tables anew and account for every delivered row."""
+    load = {"scenarios": load_scenarios, "products": load_products, "sales_day": load_sales_day,
+            "wsite_day": load_wsite_day, "targets": load_targets}
+    t = ShopTables(spark, root)
+    loaded = {name: job(spark, root, out=out) for name, job in load.items()}
+    refused = {name: spark.read.parquet(_table_folder(spark, out, f"quarantine/{name}")) for name in load if name != "targets"}
+    return loads.account({name: getattr(t, name) for name in load}, refused, loaded)
+
+
+def merge_duplicate_products(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return loads.merge_duplicate_products(spark, t.sales_day, t.products, _table_folder(spark, out, "sales_by_kept_product"))
+
+
 def key_violations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = ShopTables(spark, root)
     return loads.key_violations(t.scenarios, t.products, t.sales_day, t.wsite_day)
@@ -339,11 +378,42 @@ def jdbc_roundtrip(spark: SparkSession, root: str, as_of=None, url: str | None =
     read them back in parallel over day ranges.  The default database is an
     in-memory Derby inside this process, which only local mode can share."""
     loaded = load_sales_day(spark, root)
-    target = url or "jdbc:derby:memory:storeboard;create=true"
+    target = url or LOCAL_DATABASE
     jdbc.write_table(loaded, target, table)
     return jdbc.read_table(spark, target, table, schemas.SALES_DAY, "day", partitions)
 
 
+def database_dashboard_feed(spark: SparkSession, root: str, as_of=None, url: str | None = None,
+                            partitions: int = 8, out: str | None = None) -> DataFrame:
+    """Load the four dashboard tables into a database (replacing them), read them
+    back and publish the dashboard feed from what was read.
+
+    ``url`` holds the address and login, of MySQL for example; the default is an
+    in-memory Derby that only local mode can share.  The days that the widgets need
+    are read from the database once and stored, so the ten widgets don't query it again."""
+    t, d = _setup(spark, root, as_of)
+    target = url or LOCAL_DATABASE
+    facts = {"sales_day": load_sales_day(spark, root), "wsite_day": load_wsite_day(spark, root)}
+    for name, frame in (facts | {"scenarios": t.scenarios, "products": t.products}).items():
+        jdbc.write_table(frame, target, f"dashboard_{name}")
+    needed = F.col("day").between(F.lit(min(periods.ytd(d).start, periods.since_prev_month(d).start, periods.trailing(d, 30).start)),
+                                  F.lit(periods.full_month(d).end))
+    pulled = fresh_path(spark, "pulled")
+    current = {}
+    for name in facts:
+        rows = jdbc.read_table(spark, target, f"dashboard_{name}", schemas.TABLES[name], "day", partitions)
+        tables.replace_table(loads.month_layout(rows.where(needed)), f"{pulled}/{name}", ["month"])
+        current[name] = SharedCurrent.stored(
+            tables.read_stored(spark, f"{pulled}/{name}", schemas.TABLES[name], {"month": loads.MONTH}))
+    # Names are compared by Spark: a database may ignore their case, or not compare long text at all.
+    for name in ("scenarios", "products"):
+        rows = jdbc.read_whole_table(spark, target, f"dashboard_{name}", schemas.TABLES[name])
+        tables.replace_table(rows, tables.table_path(pulled, name))
+    stored = ShopTables(spark, pulled)
+    records = feed.dashboard_records(current["sales_day"], current["wsite_day"], stored.scenarios, stored.products, d)
+    return _publish(spark, records, f"{_feed_folder(spark, out)}/database/as_of={d.isoformat()}")
+
+
 # Planning.
 
 def _plan_year(spark: SparkSession, year, as_of=None) -> int:
@@ -395,6 +465,45 @@ def plan_units_price(spark: SparkSession, root: str, as_of=None, year=None, out:
         "day", "prod_id", "revenue", "units", "price", "cost")
 
 
+def shop_plan_attainment_mtd(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Write the product plan of the year, then set each shop's revenue against it."""
+    t, d = _setup(spark, root, as_of)
+    plan = plan_units_price(spark, root, d, out=out)
+    return comparisons.shop_plan_attainment_mtd(t.sales_day, t.scenarios, plan, d)
+
+
+def plan_shop_products_monthly(spark: SparkSession, root: str, as_of=None, year=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    y = _plan_year(spark, year, as_of)
+    sold = kpis.real_sales(t.sales_day, t.scenarios, periods.whole_year(y - 1), ["revenue"]) \
+        .groupBy("shop_id", "prod_id").agg(F.sum("revenue").alias("sold"))
+    return planning.shop_products_monthly(t.targets, t.season_weights, t.products, sold, y)
+
+
+def season_weights_from_actuals(spark: SparkSession, root: str, as_of=None, year=None) -> DataFrame:
+    """Seasonal weights learned from ``year``, by default the last whole year."""
+    t = ShopTables(spark, root)
+    y = int(year) if year is not None else resolve_as_of(spark, as_of).year - 1
+    revenue = kpis.real_sales(t.sales_day, t.scenarios, periods.whole_year(y), ["revenue"]) \
+        .groupBy("shop_id", "day").agg(F.sum("revenue").alias("revenue"))
+    return planning.season_weights_from_actuals(t.targets, t.season_weights, revenue, y)
+
+
+def revenue_as_known(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return comparisons.revenue_as_known(t.sales_day, t.scenarios)
+
+
+def same_shop_growth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return comparisons.same_shop_growth(t.sales_day, t.scenarios, t.shops, d)
+
+
+def shop_year_end_outlook(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return comparisons.shop_year_end_outlook(t.sales_day, t.scenarios, t.targets, t.season_weights, d)
+
+
 def plan_funnel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = ShopTables(spark, root)
     return planning.plan_funnel(planning.daily_targets(t.targets, t.season_weights), t.funnel_stages)

@@ -57,7 +57,7 @@ def key_violations_of(df: DataFrame, table: str) -> DataFrame:
     if row_rules:
         flagged = df.select(
             key_text(df, key).alias("key_text"),
-            F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in row_rules])).alias("_rules"),
+            broken(row_rules).alias("_rules"),
         ).where(F.size("_rules") > 0)
         parts.append(flagged.select(F.lit(table).alias("table_name"), F.explode("_rules").alias("rule"), "key_text")
                      .groupBy("table_name", "rule", "key_text").agg(F.count(F.lit(1)).alias("n_rows")))
@@ -71,6 +71,24 @@ def key_violations_of(df: DataFrame, table: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def broken(checks: list[tuple[str, Column]]) -> Column:
+    """Names of the rules whose condition holds for a row."""
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+
+
+def scenario_rules(scenarios: DataFrame) -> DataFrame:
+    """Every scenario row with the list of rules it breaks (empty when none).
+
+    An id held by several rows is refused on all of them; names may repeat."""
+    per_id = scenarios.where(F.col("metric_id").isNotNull()).groupBy("metric_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+    checks = [
+        *[(f"not_null:{c}", F.col(c).isNull()) for c in schemas.NOT_NULL["scenarios"]],
+        ("primary_key", F.col("_id_rows") > 1),
+        *[(f"length:{c}", F.char_length(F.col(c)) > n) for c, n in schemas.MAX_LENGTHS["scenarios"].items()],
+    ]
+    return scenarios.join(per_id, "metric_id", "left").select(*scenarios.columns, broken(checks).alias("broken_rules"))
+
+
 def product_rules(products: DataFrame) -> DataFrame:
     """Every catalogue row with the list of rules it breaks (empty when none).
 
@@ -93,5 +111,4 @@ def product_rules(products: DataFrame) -> DataFrame:
         *[(f"length:{c}", F.char_length(F.col(c)) > n) for c, n in schemas.MAX_LENGTHS["products"].items()],
         ("unique", filled & ~F.col("prod_id").eqNullSafe(F.col("_first_id"))),
     ]
-    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return rows.withColumn("broken_rules", broken).select(*products.columns, "broken_rules")
+    return rows.withColumn("broken_rules", broken(checks)).select(*products.columns, "broken_rules")

@@ -194,6 +194,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def sales_records(sales, scenarios, products, as_of: dt.date, by: list[str] = (), entities=None) -> DataFrame:
+    """Records of the eight widgets that show sales; :func:`feed_stages` gives the other two."""
+    by = list(by)
+    return _union([
+        feed_points(sales, scenarios, products, as_of, by, entities),
+        feed_table(sales, scenarios, products, as_of, by, entities),
+        feed_breakdown(sales, scenarios, products, as_of, by, entities),
+        feed_progress(sales, scenarios, as_of, by, entities),
+    ]).select(*by, *RECORD_COLS)
+
+
 def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list[str] = (),
                       entities: DataFrame | None = None) -> DataFrame:
     """All ten widgets' records in one plan, in (widget_pos, record_pos) order.
@@ -204,14 +215,10 @@ def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list
     already hold current rows, such as the stored tables of a streaming load,
     which every widget reads with month pruning and no second pick."""
     by = list(by)
-    parts = [
-        feed_points(sales, scenarios, products, as_of, by, entities),
-        feed_stages(site, scenarios, as_of, by, entities),
-        feed_table(sales, scenarios, products, as_of, by, entities),
-        feed_breakdown(sales, scenarios, products, as_of, by, entities),
-        feed_progress(sales, scenarios, as_of, by, entities),
-    ]
-    return _union(parts).select(*by, *RECORD_COLS)
+    return _union([
+        sales_records(sales, scenarios, products, as_of, by, entities),
+        feed_stages(site, scenarios, as_of, by, entities).select(*by, *RECORD_COLS),
+    ])
 
 
 def record_json(records: DataFrame) -> Column:
@@ -248,3 +255,11 @@ def feed_entities(sales: DataFrame, site: DataFrame, by: list[str]) -> DataFrame
             cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
         return df.where(cond).select(*by).distinct()
     return keys(sales, schemas.SALES_KEY).unionByName(keys(site, schemas.SITE_KEY)).distinct()
+
+
+def shop_documents(sales, site, scenarios, products, as_of: dt.date, entities: DataFrame | None = None) -> DataFrame:
+    """One feed document per shop, of the given shops or of all that have facts."""
+    by = ["shop_id"]
+    shops = feed_entities(sales, site, by) if entities is None else entities
+    records = dashboard_records(sales, site, scenarios, products, as_of, by, shops)
+    return envelopes(records, by, F.col("shop_id").cast("string"))

@@ -136,10 +136,10 @@ def merge_facts(spark: SparkSession, kind: str, table_path: str, delivery: DataF
     return read_fact_table(spark, table_path, kind)
 
 
-def load_products(spark: SparkSession, products: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Load the catalogue under its rules; refused rows go to quarantine
-    with the broken rules, the others are written unchanged."""
-    checked = quality.product_rules(products.select(*schemas.PRODUCTS.fieldNames()))
+def load_checked(spark: SparkSession, checked: DataFrame, schema: schemas.StructType, table_path: str,
+                 quarantine_path: str) -> DataFrame:
+    """Store rows that break no rule unchanged; refused rows go to quarantine
+    with the ``broken_rules`` as their reason."""
     staging = fresh_path(spark, "staging")
     checked.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
@@ -147,7 +147,19 @@ def load_products(spark: SparkSession, products: DataFrame, table_path: str, qua
     tables.replace_table(refused.drop("broken_rules"), quarantine_path)
     tables.replace_table(staged.where(F.size("broken_rules") == 0).drop("broken_rules"), table_path)
     tables.remove_own_path(spark, staging)
-    return tables.read_stored(spark, table_path, schemas.PRODUCTS)
+    return tables.read_stored(spark, table_path, schema)
+
+
+def load_products(spark: SparkSession, products: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load the catalogue under its rules."""
+    checked = quality.product_rules(products.select(*schemas.PRODUCTS.fieldNames()))
+    return load_checked(spark, checked, schemas.PRODUCTS, table_path, quarantine_path)
+
+
+def load_scenarios(spark: SparkSession, scenarios: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load the scenario table under its rules."""
+    checked = quality.scenario_rules(scenarios.select(*schemas.SCENARIOS.fieldNames()))
+    return load_checked(spark, checked, schemas.SCENARIOS, table_path, quarantine_path)
 
 
 def load_targets(spark: SparkSession, targets: DataFrame, table_path: str) -> DataFrame:
@@ -158,6 +170,42 @@ def load_targets(spark: SparkSession, targets: DataFrame, table_path: str) -> Da
     return tables.read_stored(spark, table_path, schemas.TARGETS).select(*cols)
 
 
+def account(delivered: dict[str, DataFrame], refused: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows delivered, refused by a rule, superseded and loaded.
+
+    Superseded rows broke no rule but repeat another row or were replaced by a
+    later delivery."""
+    counts = [
+        frame.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit(what).alias("what"), "n")
+        for what, frames in (("delivered", delivered), ("refused", refused), ("loaded", loaded))
+        for table, frame in frames.items()
+    ]
+    per_table = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        *[F.coalesce(F.sum(F.when(F.col("what") == what, F.col("n"))), F.lit(0)).alias(f"n_{what}")
+          for what in ("delivered", "refused", "loaded")])
+    superseded = F.col("n_delivered") - F.col("n_refused") - F.col("n_loaded")
+    return per_table.select("table_name", "n_delivered", "n_refused", superseded.alias("n_superseded"), "n_loaded")
+
+
+def merge_duplicate_products(spark: SparkSession, sales: DataFrame, products: DataFrame, table_path: str) -> DataFrame:
+    """Current sales with every duplicate catalogue row's id replaced by the
+    smallest id of the same category, type and name, stored by month.
+
+    Only the ids that change are joined; sales of unknown products keep theirs."""
+    triple = ["prod_cat", "prod_type", "prod_name"]
+    kept = products.groupBy(*triple).agg(F.min("prod_id").alias("kept_id"), F.collect_set("prod_id").alias("ids"))
+    moved = kept.select("kept_id", F.explode("ids").alias("prod_id")).where("prod_id != kept_id")
+    current = current_sales(sales.select(*schemas.SALES_DAY.fieldNames())).join(moved, "prod_id", "left")
+    merged = current.groupBy("day", "shop_id", F.coalesce("kept_id", "prod_id").alias("prod_id"), "metric_id").agg(
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.sum(F.col("units").cast("long")).alias("units"),
+        F.sum((F.col("price") - F.col("cost")) * F.col("units")).cast("decimal(34,2)").alias("profit"),
+        F.count(F.lit(1)).alias("n_merged"),
+    )
+    tables.replace_table(month_layout(merged), table_path, ["month"])
+    return tables.read_stored(spark, table_path, merged.schema, {"month": MONTH}).select(*merged.columns)
+
+
 def key_violations(scenarios: DataFrame, products: DataFrame, sales: DataFrame, site: DataFrame) -> DataFrame:
     """Every key, uniqueness, not-null and length violation of the delivered
     catalogue, scenario and fact tables."""

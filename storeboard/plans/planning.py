@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,10 +165,78 @@ def reforecast_remaining(targets: DataFrame, season_weights: DataFrame, actual_b
     return out.select("shop_id", "day", (F.col("remaining") * F.col("frac")).alias("amount"))
 
 
-def stack_scenarios(frames: dict[int, DataFrame]) -> DataFrame:
-    """One fact frame tagged by scenario id from ``{metric_id: frame}``."""
-    out = None
-    for metric_id, df in frames.items():
-        tagged = df.withColumn("metric_id", F.lit(metric_id).cast("long"))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+def shop_products_monthly(targets: DataFrame, season_weights: DataFrame, products: DataFrame,
+                          sold: DataFrame, year: int) -> DataFrame:
+    """Planned revenue and units per shop, product and month of ``year``.
+
+    ``sold`` holds each shop's revenue per product (``shop_id``, ``prod_id``,
+    ``sold``) of the year before.  Its positive rows are the shop's mix, by which
+    the seasonal amount of each month is split; a shop without one has no rows."""
+    calendar = calendar_of_years(targets.sparkSession.range(1).select(F.lit(year).alias("year")))
+    shares = seasonal_shares(calendar, season_weights).groupBy("profile", F.trunc("day", "month").alias("month")).agg(
+        F.sum("share").alias("share"))
+    target = current_targets(targets.where((F.col("year") == year) & (F.col("measure") == "revenue")))
+    mix = sold.where(F.col("sold") > 0)
+    total = mix.groupBy("shop_id").agg(F.sum("sold").alias("total"))
+    plan = target.join(total, "shop_id").select("shop_id", "profile", "amount", "total")
+    priced = mix.join(products.select("prod_id", "list_price"), "prod_id", "left")
+    rows = priced.join(plan, "shop_id").join(F.broadcast(shares), "profile")  # twelve rows a profile
+    amount = F.col("amount").cast("double") * F.col("share")
+    revenue = amount * F.col("sold").cast("double") / F.col("total").cast("double")
+    price = F.col("list_price").cast("double")
+    units = F.when(price != 0, F.ceil(F.round(F.col("revenue") / price, 6))).cast("long")
+    return rows.select("shop_id", "month", "prod_id", revenue.alias("revenue"), "list_price") \
+        .select("shop_id", "month", "prod_id", "revenue", units.alias("units"))
+
+
+#: Fitting ends here even if totals with negative days have no exact fit.
+MOST_ROUNDS = 20_000
+
+
+def fitted_weights(days: pd.DataFrame) -> pd.DataFrame:
+    """Month, week and slot weights whose products reproduce the totals of ``days``.
+
+    ``days`` has one profile's revenue of every day of a year.  The weights of each
+    kind in turn are scaled to their totals until all of them fit (iterative
+    proportional fitting).  They are NULL if any total isn't positive."""
+    places = {kind: days[kind].to_numpy() - 1 for kind in KINDS}
+    amounts = days["amount"].to_numpy(dtype=float)
+    totals = {kind: np.bincount(places[kind], amounts, size) for kind, size in KINDS.items()}
+    weights = {kind: np.full(size, np.nan) for kind, size in KINDS.items()}
+    if all((t > 0).all() for t in totals.values()):
+        weights = {kind: np.ones(size) for kind, size in KINDS.items()}
+        for _ in range(MOST_ROUNDS):
+            off = 0.0
+            for kind, size in KINDS.items():
+                fitted = np.prod([weights[k][places[k]] for k in KINDS], axis=0)
+                scale = totals[kind] / np.bincount(places[kind], fitted, size)
+                weights[kind] *= scale
+                off = max(off, np.abs(scale - 1).max())
+            if off < 1e-13:
+                break
+    return pd.DataFrame([
+        (days["profile"].iloc[0], kind, i + 1, None if np.isnan(w) else w / weights[kind].sum())
+        for kind in KINDS for i, w in enumerate(weights[kind])
+    ], columns=["profile", "kind", "position", "learned"])
+
+
+def season_weights_from_actuals(targets: DataFrame, season_weights: DataFrame, revenue: DataFrame, year: int) -> DataFrame:
+    """Seasonal weights learned from the actual revenue of ``year``, beside the planned ones.
+
+    ``revenue`` holds actual revenue per shop and day (``shop_id``, ``day``,
+    ``revenue``).  Shops are summed by the profile of their revenue target first, so
+    a profile's model is fitted to one row per day."""
+    target = current_targets(targets.where((F.col("year") == year) & (F.col("measure") == "revenue")))
+    profiles = target.select("profile", "year").distinct()
+    per_day = revenue.join(target.select("shop_id", "profile"), "shop_id").groupBy("profile", "day").agg(
+        F.sum("revenue").cast("double").alias("revenue"))
+    calendar = calendar_of_years(targets.sparkSession.range(1).select(F.lit(year).alias("year")))
+    days = profiles.join(F.broadcast(calendar), "year").join(per_day, ["profile", "day"], "left").select(
+        "profile", *KINDS, F.coalesce("revenue", F.lit(0.0)).alias("amount"))
+    learned = days.groupBy("profile").applyInPandas(fitted_weights, "profile string, kind string, position int, learned double")
+    planned = season_weights.dropDuplicates(["profile", "kind", "position"])
+    sums = planned.groupBy("profile", "kind").agg(F.sum("weight").alias("total"))
+    both = learned.join(F.broadcast(planned.select("profile", "kind", "position", "weight")), ["profile", "kind", "position"], "left") \
+        .join(F.broadcast(sums), ["profile", "kind"], "left")
+    share = F.when(F.col("total") != 0, F.coalesce("weight", F.lit(0.0)) / F.col("total"))
+    return both.select("profile", "kind", "position", "learned", share.alias("planned"))

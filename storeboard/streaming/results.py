@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +48,51 @@ def site_activity_hook(scenarios: DataFrame, facts_path: str, result_path: str):
     return hook
 
 
-def feed_hook(scenarios: DataFrame, products: DataFrame, sales_path: str, site_path: str,
+def feed_hook(kind: str, scenarios: DataFrame, products: DataFrame, sales_path: str, site_path: str,
               feed_path: str, as_of: dt.date):
-    """Republish the dashboard feed from the stored current rows after a batch."""
+    """Republish the dashboard feed after a batch of ``kind``.
+
+    Only the widgets that show facts of this kind are computed from the stored
+    current rows; the records of the others are kept."""
+    def records_of(spark: SparkSession, part: str) -> DataFrame:
+        if part == "sales_day":
+            return feed.sales_records(_stored(spark, sales_path, part), scenarios, products, as_of)
+        return feed.feed_stages(_stored(spark, site_path, part), scenarios, as_of)
+
     def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
-        sales = SharedCurrent.stored(_stored_or_empty(spark, sales_path, "sales_day"))
-        site = SharedCurrent.stored(_stored_or_empty(spark, site_path, "wsite_day"))
-        records = feed.dashboard_records(sales, site, scenarios, products, as_of)
+        parts = {part: f"{feed_path}/parts/{part}" for part in loads.FACTS}
+        for part, path in parts.items():
+            if part == kind or not tables.path_exists(spark, f"{path}/_SUCCESS"):
+                feed_io.write_records(records_of(spark, part), path)
+        records = reduce(DataFrame.unionByName, [feed_io.read_records(spark, path) for path in parts.values()])
         feed_io.write_records(records, feed_path + "/records")
         stored = feed_io.read_records(spark, feed_path + "/records")
         feed_io.write_documents(feed.envelopes(stored), feed_path + "/document")
     return hook
 
 
+SHOP_DOCUMENTS = "record_count bigint, document string, batch string"
+
+
+def shop_feed_hook(scenarios: DataFrame, products: DataFrame, sales_path: str, site_path: str,
+                   documents_path: str, as_of: dt.date):
+    """Republish the feed documents of the shops that a batch has rows for."""
+    def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
+        shops = batch.where("shop_id is not null").select("shop_id").distinct()
+        sales, site = (
+            _stored_or_empty(spark, path, kind).join(shops, "shop_id", "left_semi")
+            for path, kind in ((sales_path, "sales_day"), (site_path, "wsite_day")))
+        entities = feed.feed_entities(sales, site, ["shop_id"])
+        documents = feed.shop_documents(SharedCurrent.stored(sales), SharedCurrent.stored(site), scenarios, products,
+                                        as_of, entities)
+        tables.replace_partitions(documents.repartition("batch"), documents_path, ["batch"])
+    return hook
+
+
+def _stored(spark: SparkSession, path: str, kind: str) -> SharedCurrent:
+    return SharedCurrent.stored(_stored_or_empty(spark, path, kind))
+
+
 def _stored_or_empty(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The stored current rows with their ``month`` partition column."""
     schema = loads.FACTS[kind][0]

@@ -4,8 +4,8 @@ Each job keeps its state under ``out_dir``: ``table`` (the loaded current
 rows), ``checkpoint`` (stream progress), ``quarantine`` (rows with a NULL key)
 and, where it maintains a result, ``result`` or ``feed``.  Calling a job again
 with the same ``out_dir`` resumes from the checkpoint: only files that arrived
-since are processed.  With ``available_now`` (the default) a call processes
-what has arrived and returns; a scheduler calls it as often as needed.
+since are processed.  A call processes what has arrived and returns; a scheduler
+calls it as often as needed, or :func:`start_fact_stream` runs without an end.
 """
 
 from __future__ import annotations
@@ -69,7 +69,20 @@ def stream_dashboard_feed(spark: SparkSession, sales_dir: str, site_dir: str, sc
     returns the last published records."""
     sp, wp = _paths(out_dir, "sales_day"), _paths(out_dir, "wsite_day")
     feed_path = f"{out_dir.rstrip('/')}/feed/as_of={as_of.isoformat()}"
-    hook = results.feed_hook(scenarios, products, sp["table"], wp["table"], feed_path, as_of)
+    for kind, folder in (("sales_day", sales_dir), ("wsite_day", site_dir)):
+        hook = results.feed_hook(kind, scenarios, products, sp["table"], wp["table"], feed_path, as_of)
+        stream_load(spark, kind, folder, out_dir, max_files_per_trigger, [hook])
+    return feed_io.read_records(spark, feed_path + "/records")
+
+
+def stream_shop_feed_envelopes(spark: SparkSession, sales_dir: str, site_dir: str, scenarios: DataFrame,
+                               products: DataFrame, as_of: dt.date, out_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Republish the documents of the shops in every micro-batch of either stream;
+    returns the last published document of each shop."""
+    sp, wp = _paths(out_dir, "sales_day"), _paths(out_dir, "wsite_day")
+    published = f"{out_dir.rstrip('/')}/shop_feed/as_of={as_of.isoformat()}"
+    hook = results.shop_feed_hook(scenarios, products, sp["table"], wp["table"], published, as_of)
     stream_load(spark, "sales_day", sales_dir, out_dir, max_files_per_trigger, [hook])
     stream_load(spark, "wsite_day", site_dir, out_dir, max_files_per_trigger, [hook])
-    return feed_io.read_records(spark, feed_path + "/records")
+    return spark.read.schema(results.SHOP_DOCUMENTS).parquet(published).select("batch", "record_count", "document")
