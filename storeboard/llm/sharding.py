@@ -1,10 +1,11 @@
 """Balanced shards of a corpus by vector bin packing.
 
 Each shard is a bin with an equal share of the corpus' bytes, words and rows as its
-capacity.  Equal texts form a group and stay together.  Small groups travel in a fixed
-number of bundles, and a group above the size of a bundle is cut into pieces, so what is
-packed is a few thousand vectors whatever the corpus holds.  The largest go first, each
-to the shard where the dot product of its vector with the residual capacity is highest.
+capacity.  Equal texts form a group and stay together, unless the group fills more than a
+quarter of a shard: such a group is spread, as the shards couldn't balance around it.
+Small groups travel in a fixed number of bundles and larger ones alone, so what is packed
+is some thousand vectors whatever the corpus holds.  The largest go first, each to the
+shard where the dot product of its vector with the residual capacity is highest.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from storeboard.llm.tables import word_count
 
 BUNDLES = 4096
+#: The largest part of a shard's bytes, words or rows that a group of equal texts fills as a whole.
+WHOLE = 0.25
 
 
 def pack(vectors: np.ndarray, bins: int) -> np.ndarray:
@@ -34,7 +37,8 @@ def sharded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sha
 
     All input columns stay; columns named ``shard`` or ``slot`` are replaced.  A null text
     counts as an empty one, and each row weighs one byte more than its text.  Rows with
-    equal ids or without one are placed like any others.  An empty table stays empty.
+    equal texts share a shard unless they fill more than ``WHOLE`` of one.  Rows with equal
+    ids or without one are placed like any others.  An empty table stays empty.
     """
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -45,7 +49,7 @@ def sharded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sha
     total = groups.agg(*(F.sum(c).alias(c) for c in ("size", "words", "rows"))).first()
     of_bundle = F.greatest(*(F.col(c) * F.lit(BUNDLES) / F.lit(max(total[c] or 0, 1)) for c in ("size", "words", "rows")))
     # At most BUNDLES groups exceed a bundle in any one measure, so these few fit the driver.
-    large = groups.filter(of_bundle > 1).select("group", F.ceil(of_bundle).alias("pieces")).orderBy("group").collect()
+    large = groups.filter(of_bundle > 1).select("group", F.ceil(of_bundle).alias("pieces"), (of_bundle * shards <= WHOLE * BUNDLES).alias("whole")).orderBy("group").collect()
     first = np.cumsum([BUNDLES] + [x.pieces for x in large])
     spark = docs.sparkSession
     cuts = spark.createDataFrame([(x.group, int(f), x.pieces) for x, f in zip(large, first, strict=False)], "group long, first long, pieces long")
@@ -53,7 +57,12 @@ def sharded(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sha
         "bundle", F.coalesce(F.col("first") + F.pmod("spread", "pieces"), F.pmod("group", F.lit(BUNDLES)))
     )
     bundles = dealt.groupBy("bundle").agg(*sums).orderBy("bundle").collect()
-    bins = pack(np.array([[x.size, x.words, x.rows] for x in bundles], float).reshape(-1, 3), shards)
+    # Pieces only share out the numbering of slots; those of a whole group are packed as one.
+    unit_of = {int(f) + i: int(f) for x, f in zip(large, first, strict=False) if x.whole for i in range(x.pieces)}
+    units, unit = np.unique([unit_of.get(x.bundle, x.bundle) for x in bundles], return_inverse=True)
+    vectors = np.zeros((len(units), 3))
+    np.add.at(vectors, unit, np.array([[x.size, x.words, x.rows] for x in bundles], float).reshape(-1, 3))
+    bins = pack(vectors, shards)[unit]
     filled, places = [0] * shards, []
     for x, b in zip(bundles, bins.tolist(), strict=True):
         places.append((x.bundle, b, filled[b]))

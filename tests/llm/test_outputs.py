@@ -48,6 +48,18 @@ def test_shards_are_whole_and_balanced(spark):
     assert max(size.values()) < 1.05 * min(size.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    rows = [(i, f"text {i % 300} " + "word " * (i % 7), "en", "web", 1) for i in range(1500)]
+    rows += [(5000 + i, "copied often", "en", "web", 1) for i in range(80)]
+    got = sharding.sharded(spark.createDataFrame(rows, SCHEMA), shards=4).collect()
+    places = {}
+    for r in got:
+        places.setdefault(r.text, set()).add(r.shard)
+    assert len(got) == len(rows) and all(len(p) == 1 for p in places.values())
+    n = Counter(r.shard for r in got)
+    assert len(n) == 4 and max(n.values()) < 1.05 * min(n.values())
+
+
 def test_archive_gives_every_payload_back(spark):
     pages = [
         (1, "http://a.example/x y", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b.example/", None), (4, "http://b.example/", ""),
