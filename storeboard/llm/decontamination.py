@@ -28,7 +28,6 @@ PAGE_BITS = 8 * 4096
 def tiles(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """(start in text, start in item, length) of the greedy tiling of two word sequences."""
     free = [np.ones(len(text), bool), np.ones(len(item), bool)]
-    words = [text.tolist(), item.tolist()]
     found, length = [], max(least, min(len(text), len(item)) // 2)
     while length >= least and len(text) >= length and len(item) >= length:
         hashed = [window_hashes(x, length).tolist() for x in (text, item)]
@@ -36,12 +35,18 @@ def tiles(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int
         places = defaultdict(list)
         for j in np.flatnonzero(open_ends[1]).tolist():
             places[hashed[1][j]].append(j)
+        places = {h: np.array(js) for h, js in places.items()}
         matches = []
         for i in np.flatnonzero(open_ends[0]).tolist():
-            for j in places.get(hashed[0][i], ()):
-                n = 0
-                while i + n < len(text) and j + n < len(item) and words[0][i + n] == words[1][j + n] and free[0][i + n] and free[1][j + n]:
-                    n += 1
+            starts = places.get(hashed[0][i])
+            if starts is None:
+                continue
+            if i and free[0][i - 1]:  # a match that also holds the word before is listed from there
+                starts = starts[(starts == 0) | ~free[1][starts - 1] | (item[starts - 1] != text[i - 1])]
+            for j in starts.tolist():
+                most = min(len(text) - i, len(item) - j)
+                same = (text[i : i + most] == item[j : j + most]) & free[0][i : i + most] & free[1][j : j + most]
+                n = most if same.all() else int(same.argmin())
                 if n >= length:
                     matches.append((-n, i, j))
         for n, i, j in sorted(matches):
@@ -100,16 +105,17 @@ def shared_runs(docs: DataFrame, bits: np.ndarray, least: int) -> DataFrame:
 
 
 def item_words(items: DataFrame, least: int) -> DataFrame:
+    """(item, item_words, seeds, times): an item's words, its different seeds and how often each occurs."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches, "text", BLOCK_BYTES):
             words = split_words(rows.column("text"), lower=True)
             each = np.split(words.hashes, words.first[1:-1])
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("item"), pa.array([w.view(np.int64) for w in each], pa.list_(pa.int64())), pa.array([np.unique(window_hashes(w, least)).view(np.int64) for w in each], pa.list_(pa.int64()))],
-                ["item", "item_words", "seeds"],
-            )
+            seeds = [np.unique(window_hashes(w, least), return_counts=True) for w in each]
+            lists = [[w.view(np.int64) for w in each], [s.view(np.int64) for s, _ in seeds], [n for _, n in seeds]]
+            yield pa.RecordBatch.from_arrays([rows.column("item"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["item", "item_words", "seeds", "times"])
 
-    return items.mapInArrow(run, "item long, item_words array<long>, seeds array<long>")
+    return items.mapInArrow(run, "item long, item_words array<long>, seeds array<long>, times array<long>")
 
 
 def contaminated(
@@ -129,10 +135,11 @@ def contaminated(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
     items = store(item_words(items, least).filter(F.size("seeds") > 0), "items")
-    seeds = items.select("item", F.explode("seeds").alias("seed"), F.size("item_words").alias("n"))
+    seeds = items.select("item", F.explode(F.arrays_zip("seeds", "times")).alias("x"), F.size("item_words").alias("n"))
+    seeds = seeds.select("item", F.col("x.seeds").alias("seed"), F.col("x.times").alias("times"), "n")
     runs = store(shared_runs(docs, seed_filter(seeds), least), "runs")
-    pairs = runs.select("id", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("id", "item", "n").agg(F.count_distinct("seed").alias("shared"))
-    # A seed covers at most its own words, so fewer seeds than this can't reach the coverage.
+    pairs = runs.select("id", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("id", "item", "n").agg(F.sum("times").alias("shared"))
+    # A seed covers at most its own words each time it occurs in the item, so fewer can't reach the coverage.
     pairs = pairs.filter(F.col("shared") * least >= F.col("n") * coverage).select("id", "item")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +153,7 @@ def contaminated(
             yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("item"), *(pa.array(columns[:, i]) for i in range(3))], ["id", "item", "item_words", "covered_words", "n_tiles"])
 
     both = pairs.withColumnRenamed("id", "pair_id").join(runs.drop("seeds"), F.col("pair_id").eqNullSafe(F.col("id")))
-    tiled = both.join(items.drop("seeds"), "item").select("id", "item", "words", "item_words").mapInArrow(run, "id long, item long, item_words long, covered_words long, n_tiles long")
+    tiled = both.join(items.drop("seeds", "times"), "item").select("id", "item", "words", "item_words").mapInArrow(run, "id long, item long, item_words long, covered_words long, n_tiles long")
     tiled = tiled.withColumn("coverage", F.col("covered_words") / F.col("item_words")).filter(F.col("coverage") >= coverage)
     best = tiled.groupBy("id", "item").agg(F.max(F.struct("coverage", "covered_words", "n_tiles", "item_words")).alias("x"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "x.item_words", "x.covered_words", "x.n_tiles", "x.coverage")

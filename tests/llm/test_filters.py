@@ -20,6 +20,13 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_that_repeat_themselves_are_found(spark):
+    items = [(1, "row row row your boat " * 12), (2, "0 " * 3000)]
+    docs = [(1, f"{prose(1, 50)} {items[0][1]} {prose(2, 50)}"), (2, f"{prose(3, 50)} {'0 ' * 4000}"), (3, f"{prose(4, 50)} row row row your boat")]
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.covered_words) for r in got.collect()} == {(1, 1, 60), (2, 2, 3000)}
+
+
 def test_quality_counts_and_verdicts(spark):
     rows = corpus() + [(900, " ".join(f"w{i}###" for i in range(100)), "en", "web", 1)]
     got = {r.doc_id: r for r in quality.judged(spark.createDataFrame(rows, SCHEMA), least_docs=20).collect()}
