@@ -23,28 +23,42 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.filter(F.col(score) < TOXIC_FROM).select(*docs.columns)
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id isn't in ``ids``."""
-    gone = ids.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+def numbered(docs: DataFrame, stage: str) -> tuple[DataFrame, str]:
+    """Stored rows of ``docs`` with a unique number each, and the name of its column.
+
+    Documents can lack an id or share one; by its number each row is judged alone.
+    """
+    number = "number_of_" + max(docs.columns, key=len)  # a name that no column has
+    return store(docs.withColumn(number, F.monotonically_increasing_id()), f"pipeline/{stage}_rows"), number
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return without(docs, near_dedup.near_duplicates(docs).filter("not kept"))
+    rows, number = numbered(docs, "near_duplicates")
+    groups = near_dedup.near_duplicates(rows, id_col=number).select(number, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    first = rows.select(number, "doc_id").join(groups, number).groupBy("component_id").agg(F.min_by(number, order).alias(number))
+    return rows.join(first, number, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without(docs, decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    rows, number = numbered(docs, "benchmark_decontamination")
+    leaks = decontamination.contaminated(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=number)
+    return rows.join(leaks.select(number).distinct(), number, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as many times as its source's target weight asks for."""
-    mixed = mixing.mixed(docs).groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"))
+    """Every document as many times as its source's target weight asks for.
+
+    Documents are told apart by id and text, so the same documents always give the same mix.
+    """
+    name = "key_of_" + max(docs.columns, key=len)  # a name that no column has
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    mixed = mixing.mixed(rows, id_col=name).groupBy(F.col(name).alias("mixed_key"), F.col("source").alias("mixed_source"))
     copies = mixed.agg(F.max("copies").alias("mixed_copies"))
-    both = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & F.col("source").eqNullSafe(F.col("mixed_source"))
-    taken = docs.join(copies.filter("mixed_copies > 0"), both)
+    both = (F.col(name) == F.col("mixed_key")) & F.col("source").eqNullSafe(F.col("mixed_source"))
+    taken = rows.join(copies.filter("mixed_copies > 0"), both)
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "mixed_copies")).alias("mixed_copy")).select(*docs.columns)
 
 

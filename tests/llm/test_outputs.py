@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storeboard.llm import decontamination, line_dedup, masked_lm, mixing, near_dedup, quality, sharding, substring_dedup, toxicity, warc
-from tests.llm.samples import SCHEMA, corpus, words
+from tests.llm.samples import SCHEMA, corpus, prose, words
 
 
 def test_mix_meets_the_targets_of_its_sources(spark):
@@ -113,3 +113,17 @@ def test_pipeline_keeps_clean_documents(spark):
     result = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in result.select("doc_id").collect()} <= kept and "shard" in result.columns
     assert len(words(leak)) == 30
+
+
+def test_pipeline_judges_rows_without_an_id_of_their_own(spark):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    leak = " ".join(f"q{k}" for k in range(30))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    clean = [(i, prose(n, 80), "en", "web", 1) for n, i in enumerate([None, None, None, 7, 7])]
+    docs = spark.createDataFrame([*clean, *clean, (None, f"intro {leak}", "en", "web", 1), (7, f"other {leak}", "en", "web", 1)], SCHEMA)
+    docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert Counter(r.text for r in docs.collect()) == {text: 2 for _, text, *_ in clean}
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert sorted(r.text for r in docs.collect()) == sorted(text for _, text, *_ in clean)
+    mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, folder).collect())
+    assert 7 <= mixed.total() <= 8 and set(mixed.values()) == {1, 2}  # one and a half times 5 documents
