@@ -13,6 +13,7 @@ from storeboard.llm import decontamination, mixing, near_dedup, sharding, toxici
 from storeboard.llm.tables import documents, store
 
 TOXIC_FROM = 0.5
+SIMILAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def numbered(docs: DataFrame, stage: str) -> tuple[DataFrame, str]:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
     rows, number = numbered(docs, "near_duplicates")
-    groups = near_dedup.near_duplicates(rows, id_col=number).select(number, "component_id")
+    groups = near_dedup.near_duplicates(rows, id_col=number, percent=SIMILAR_PERCENT).select(number, "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
     first = rows.select(number, "doc_id").join(groups, number).groupBy("component_id").agg(F.min_by(number, order).alias(number))
     return rows.join(first, number, "left_semi").select(*docs.columns)

@@ -115,6 +115,16 @@ def test_pipeline_keeps_clean_documents(spark):
     assert len(words(leak)) == 30
 
 
+def test_pipeline_drops_documents_four_fifths_alike(spark):
+    text = [f"w{k}" for k in range(104)]  # 100 runs of five words
+    near = [*text[:50], "new", "words", *text[50:]]
+    near[20] = "other"
+    docs = spark.createDataFrame([(2, " ".join(near), "en", "web", 1), (1, " ".join(text), "en", "web", 1)], SCHEMA)
+    runs = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in (text, near)]
+    assert 0.8 <= len(runs[0] & runs[1]) / len(runs[0] | runs[1]) < 0.85
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_judges_rows_without_an_id_of_their_own(spark):
     folder = tempfile.mkdtemp(prefix="corpus-")
     leak = " ".join(f"q{k}" for k in range(30))
