@@ -95,18 +95,19 @@ def stored_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(id, shingles) of the documents in ``wanted``, the set as packed 64-bit hashes.
 
     A filter of fixed size picks them where they lie, so no text is shuffled; it may let
-    some others through, which later joins leave out.
+    some others through, which later joins leave out.  It looks at hashed ids, as ids that
+    differ in their high bits only would share a place otherwise.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(seed_filter(wanted.select(F.col("id").alias("seed"))))
+    sent = docs.sparkSession.sparkContext.broadcast(seed_filter(wanted.select(F.xxhash64("id").alias("seed"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(batches, "text", BLOCK_BYTES):
-            bit = rows.column("id").to_numpy(zero_copy_only=False) % FILTER_BITS
+            bit = rows.column("seed").to_numpy(zero_copy_only=False) % FILTER_BITS
             rows = rows.filter(pa.array((sent.value[bit >> 3] >> (bit & 7) & 1) > 0))
             packed = [s.tobytes() for s in shingle_sets(rows.column("text"), size)]
             yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(packed, pa.binary())], ["id", "shingles"])
 
-    return docs.filter("id is not null").mapInArrow(run, "id long, shingles binary")
+    return docs.filter("id is not null").withColumn("seed", F.xxhash64("id")).mapInArrow(run, "id long, shingles binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

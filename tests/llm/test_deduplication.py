@@ -47,6 +47,12 @@ def test_altered_copies_of_one_text_link_as_all_pairs_do(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
 
 
+def test_only_wanted_documents_are_stored_when_ids_differ_in_high_bits(spark):
+    docs = spark.createDataFrame([(i << 33, prose(i, 20)) for i in range(200)], "id long, text string")
+    wanted = docs.filter(F.col("id") < (7 << 33)).select("id")
+    assert {r.id >> 33 for r in near_dedup.stored_sets(docs, wanted, 5).collect()} == set(range(7))
+
+
 def test_repeated_passages_equal_a_scan_in_order(spark):
     rows, seen, expected = corpus(), {}, {}
     for i, text, *_ in sorted(rows):
