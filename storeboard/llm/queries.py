@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeboard.llm import decontamination, line_dedup, masked_lm, mixing, near_dedup, quality, sharding, substring_dedup, toxicity, warc
+from storeboard.llm import decontamination, line_dedup, masked_lm, mixing, near_dedup, quality, sharding, substring_dedup, toxicity, url_rules, warc
 from storeboard.llm.tables import documents
 from storeboard.session import fresh_path
 
 HELD_OUT_FOLDS = 5
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +84,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judged(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"), rules).drop("url")
