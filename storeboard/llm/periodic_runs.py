@@ -31,7 +31,7 @@ from storeboard.llm.words import Words, prefix_sums, span_hashes, split_words
 BLOCK_BYTES = 1 << 20
 CHUNK = 1 << 20
 #: The share of symbols that a round must replace; below it the rest is joined as it stands.
-WORTHWHILE = 0.05
+WORTHWHILE = 0.001
 RUNS = "array<struct<start:long,length:long,period:long>>"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeboard.llm import decontamination, line_dedup, masked_lm, mixing, near_dedup, quality, sharding, substring_dedup, toxicity, url_rules, warc
+from storeboard.llm import decontamination, hard_negatives, line_dedup, masked_lm, mixing, near_dedup, periodic_runs, quality, sharding, substring_dedup, toxicity, url_rules, warc
 from storeboard.llm.tables import documents
 from storeboard.session import fresh_path
 
@@ -90,3 +90,25 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and the rule that says so."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judged(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"), rules).drop("url")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most periods, and digests of all."""
+    found = periodic_runs.periodic_runs(docs)
+    # The runs are in order of start and period, so of equal ones the first stays.
+    nothing = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    best = F.reduce("runs", nothing, lambda best, x: F.when(
+        best.isNull() | (x["length"] * best["period"] > best["length"] * x["period"]), x).otherwise(best))
+    lines = F.transform("runs", lambda x: F.concat(x["start"], F.lit(","), x["length"], F.lit(","), x["period"], F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth row."""
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
