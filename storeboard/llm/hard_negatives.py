@@ -36,6 +36,11 @@ FOUND = ["anchor", "window", "id", "score"]
 WIDEST = 1 << 62
 
 
+def products(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """The inner product of each row with ``vector``, in the one thread that a task has."""
+    return np.einsum("ij,j->i", rows, vector)
+
+
 @dataclass
 class Node:
     """Rows ``begin`` to ``end`` of the ordered candidates lie within ``radius`` of ``centre``."""
@@ -60,7 +65,7 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, list[Node], float]:
         while len(rows):
             if len(groups) == most:
                 return None
-            away = np.sqrt(np.maximum(2 * length - 2 * (lifted[rows] @ lifted[rows[0]]), 0))
+            away = np.sqrt(np.maximum(2 * length - 2 * products(lifted[rows], lifted[rows[0]]), 0))
             away[0] = 0
             near = away <= radius
             groups.append((rows[near], float(away[near].max())))
@@ -83,15 +88,14 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, list[Node], float]:
 
 
 def best_in_windows(
-    tree: tuple[np.ndarray, list[Node], float], upper: np.ndarray, lower: np.ndarray, scored: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    nodes: list[Node], upper: np.ndarray, lower: np.ndarray, scored: Callable[[int, int], tuple[np.ndarray, np.ndarray]],
     windows: list[tuple[int, int]], k: int,
 ) -> list[list[tuple[int, int]]]:
     """For each window (low, high) the ``k`` highest scores in it, as (-score, id) in order.
 
     ``upper`` and ``lower`` bound the scores of each node; ``scored`` gives ids and exact
-    scores of the rows of a leaf that may be returned.
+    scores of those rows of a leaf that may be returned.
     """
-    order, nodes, _ = tree
     best: list[list[tuple[int, int]]] = [[] for _ in windows]
     floor = [low for low, _ in windows]
     heap = [(-upper[0], 0)]
@@ -103,7 +107,7 @@ def best_in_windows(
             for child in nodes[i].children:
                 heapq.heappush(heap, (-upper[child], child))
             continue
-        ids, scores = scored(order[nodes[i].begin : nodes[i].end])
+        ids, scores = scored(nodes[i].begin, nodes[i].end)
         for w, (_, high) in enumerate(windows):
             inside = np.flatnonzero((scores >= floor[w]) & (scores <= high))
             if len(inside) > k:
@@ -129,23 +133,22 @@ def searched(same_label: bool, k: int) -> Callable[[pa.Table, pa.Table], pa.Tabl
             largest = max(int(np.abs(asked).max(initial=0)), int(np.abs(points).max(initial=0)))
             # Sums below 2^53 are exact in floating point, which is faster.
             exact = np.float64 if largest**2 * max(points.shape[1], 1) < 1 << 53 else np.int64
-            tree = cover_tree(points.astype(np.float64))
-            _, nodes, length = tree
-            points = points.astype(exact)
-            centres, radius = [n.centre for n in nodes], np.array([n.radius for n in nodes])
+            order, nodes, length = cover_tree(points.astype(np.float64))
+            centres, radius = points[[n.centre for n in nodes]].astype(exact), np.array([n.radius for n in nodes])
+            points, ids, labels = points[order].astype(exact), ids[order], labels[order]
             for row, query in zip(anchors.drop_columns("vector").to_pylist(), asked.astype(exact), strict=True):
-                both = float(query.astype(np.float64) @ query.astype(np.float64)) + length
-                away = np.sqrt(np.maximum(both - 2 * (points[centres] @ query).astype(np.float64), 0))
+                both = float(np.square(query.astype(np.float64)).sum()) + length
+                away = np.sqrt(np.maximum(both - 2.0 * products(centres, query), 0))
                 slack = 1e-9 * both + 1e-6
                 upper = (both - np.maximum(away - radius, 0) ** 2) / 2 + slack
                 lower = (both - (away + radius) ** 2) / 2 - slack
 
-                def scored(rows: np.ndarray, row: dict = row, query: np.ndarray = query) -> tuple[np.ndarray, np.ndarray]:
-                    rows = rows[((labels[rows] == row["label"]) == same_label) & (ids[rows] != row["id"])]
-                    return ids[rows], (points[rows] @ query).astype(np.int64)
+                def scored(begin: int, end: int, row: dict = row, query: np.ndarray = query) -> tuple[np.ndarray, np.ndarray]:
+                    wanted = ((labels[begin:end] == row["label"]) == same_label) & (ids[begin:end] != row["id"])
+                    return ids[begin:end][wanted], products(points[begin:end], query)[wanted].astype(np.int64)
 
                 windows = [(w["low"], w["high"]) for w in row["windows"]]
-                for w, best in zip(row["windows"], best_in_windows(tree, upper, lower, scored, windows, k), strict=True):
+                for w, best in zip(row["windows"], best_in_windows(nodes, upper, lower, scored, windows, k), strict=True):
                     found += [(row["anchor"], w["window"], i, -minus) for minus, i in best]
         columns = np.array(found, np.int64).reshape(-1, len(FOUND))
         return pa.table({name: pa.array(columns[:, i]) for i, name in enumerate(FOUND)})

@@ -65,7 +65,8 @@ def test_tree_covers_its_rows_and_search_skips_nodes():
             assert sum(nodes[c].end - nodes[c].begin for c in node.children) == node.end - node.begin
     seen = []
 
-    def scored(rows):
+    def scored(begin, end):
+        rows = order[begin:end]
         seen.extend(rows.tolist())
         return rows, (points[rows] @ points[7]).astype(np.int64)
 
@@ -73,6 +74,6 @@ def test_tree_covers_its_rows_and_search_skips_nodes():
     both = points[7] @ points[7] + length
     away = np.sqrt(np.maximum(both - 2 * centres[:, :-1] @ points[7], 0))
     upper, lower = (both - np.maximum(away - radius, 0) ** 2) / 2 + 1, (both - (away + radius) ** 2) / 2 - 1
-    best = hard_negatives.best_in_windows((order, nodes, length), upper, lower, scored, [(-(1 << 62), 1 << 62)], 5)
+    best = hard_negatives.best_in_windows(nodes, upper, lower, scored, [(-(1 << 62), 1 << 62)], 5)
     assert [i for _, i in best[0]] == sorted(range(2000), key=lambda i: (-int(points[i] @ points[7]), i))[:5]
     assert len(seen) < 1000
