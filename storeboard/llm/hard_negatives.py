@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from storeboard.llm.tables import store
 
 BLOCK_ROWS = PACK_ROWS = 4096
-LEAF_ROWS = 32
+#: Visiting a node costs about as much as scoring this many rows, so fewer aren't split up.
+LEAF_ROWS = 128
 SHRINK = 0.7
 FOUND = ["anchor", "window", "id", "score"]
 WIDEST = 1 << 62
@@ -52,7 +53,7 @@ class Node:
     children: list[int]
 
 
-def cover_tree(points: np.ndarray) -> tuple[np.ndarray, list[Node], float]:
+def cover_tree(points: np.ndarray, leaf_rows: int = LEAF_ROWS) -> tuple[np.ndarray, list[Node], float]:
     """An order of the points, the nodes over it (the first is the root) and the common squared length."""
     squares = np.einsum("ij,ij->i", points, points)
     length = float(squares.max(initial=0.0))
@@ -79,9 +80,9 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, list[Node], float]:
         nodes.append(Node(begin, begin + len(rows), int(rows[0]), radius, []))
         if parent >= 0:
             nodes[parent].children.append(len(nodes) - 1)
-        if len(rows) > LEAF_ROWS and radius > 1e-6 * np.sqrt(length):
+        if len(rows) > leaf_rows and radius > 1e-6 * np.sqrt(length):
             own = len(nodes) - 1
-            for group, reach in covered(rows, SHRINK * radius, len(rows) // 8) or []:
+            for group, reach in covered(rows, SHRINK * radius, len(rows) // leaf_rows) or []:
                 waiting.append((begin, group, reach, own))
                 begin += len(group)
     return order, nodes, length

@@ -55,7 +55,7 @@ def test_negatives_equal_a_plain_scan(spark, monkeypatch):
 def test_tree_covers_its_rows_and_search_skips_nodes():
     pick = np.random.default_rng(4)
     points = np.round(256 * (np.repeat(pick.normal(size=(20, 16)), 100, axis=0) + pick.normal(size=(2000, 16)) * 0.02))
-    order, nodes, length = hard_negatives.cover_tree(points)
+    order, nodes, length = hard_negatives.cover_tree(points, 32)
     assert sorted(order.tolist()) == list(range(2000)) and len(nodes) > 20
     lifted = np.column_stack([points, np.sqrt(length - (points**2).sum(axis=1))])
     for node in nodes:
