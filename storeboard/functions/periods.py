@@ -65,6 +65,10 @@ def whole_year(year: int) -> Period:
     return Period(dt.date(year, 1, 1), dt.date(year, 12, 31))
 
 
+def first_quarter(year: int) -> Period:
+    return Period(dt.date(year, 1, 1), dt.date(year, 3, 31))
+
+
 def mtd(as_of: dt.date) -> Period:
     """First day of T's month to T."""
     return Period(as_of.replace(day=1), as_of)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storeboard import schemas
 from storeboard.functions import periods
 from storeboard.operators.current import SharedCurrent
-from storeboard.plans import comparisons, feed, kpis, loads, planning, reports
+from storeboard.plans import assortment, balance, comparisons, drivers, feed, kpis, loads, planning, reports, series, shortfall
 from storeboard.session import fresh_path, resolve_as_of, work_root
 from storeboard.sources import feed_io, jdbc, tables
 from storeboard.sources.tables import ShopTables
@@ -504,6 +504,68 @@ def shop_year_end_outlook(spark: SparkSession, root: str, as_of=None) -> DataFra
     return comparisons.shop_year_end_outlook(t.sales_day, t.scenarios, t.targets, t.season_weights, d)
 
 
+def attainment_as_set(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return comparisons.attainment_as_set(t.sales_day, t.scenarios, t.targets, t.season_weights, d)
+
+
+def plan_gap_drivers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return drivers.plan_gap_drivers(t.sales_day, t.scenarios, d)
+
+
+def shortfall_slices(spark: SparkSession, root: str, as_of=None, share: float = 0.8) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    parts = shortfall.parts_of(t.sales_day, t.scenarios, t.products, t.shops, t.targets, t.season_weights, d)
+    return shortfall.shortfall_slices(parts, share)
+
+
+def revenue_subtotals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return drivers.revenue_subtotals(t.sales_day, t.scenarios, t.shops, t.products)
+
+
+def shop_revenue_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return series.shop_revenue_forecast(t.sales_day, t.scenarios, d)
+
+
+def shop_revenue_levels(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return series.shop_revenue_levels(t.sales_day, t.scenarios, d)
+
+
+def delivery_gaps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t, d = _setup(spark, root, as_of)
+    return series.delivery_gaps(t.sales_day, t.scenarios, t.shops, d)
+
+
+def assortment_overlap(spark: SparkSession, root: str, as_of=None, out: str | None = None, a: periods.Period | None = None,
+                       b: periods.Period | None = None) -> DataFrame:
+    """Store each shop's product sketches, then compare two periods: by default the
+    first quarters of the reporting date's year and of the year before.  Further periods
+    are answered from the stored table by :func:`assortment.assortment_overlap`."""
+    t, d = _setup(spark, root, as_of)
+    path = _table_folder(spark, out, "product_sketches")
+    tables.replace_table(assortment.product_sketches(t.sales_day, t.scenarios), path, ["month"])
+    a, b = a or periods.first_quarter(d.year - 1), b or periods.first_quarter(d.year)
+    return assortment.assortment_overlap(spark.read.parquet(path), a, b)
+
+
+def plan_shop_products_balanced(spark: SparkSession, root: str, as_of=None, year=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    y = _plan_year(spark, year, as_of)
+    sold = kpis.real_sales(t.sales_day, t.scenarios, periods.whole_year(y - 1), ["revenue"]) \
+        .groupBy("shop_id", "prod_id").agg(F.sum("revenue").cast("decimal(22,2)").alias("last_year"))
+    return balance.balanced_plan(sold, t.targets, t.products, y)
+
+
+def plan_whole_units(spark: SparkSession, root: str, as_of=None, year=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    daily = planning.daily_targets(t.targets, t.season_weights)
+    return planning.whole_units(planning.product_mix(daily, t.products, _plan_year(spark, year, as_of), carry=["list_price"]))
+
+
 def plan_funnel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = ShopTables(spark, root)
     return planning.plan_funnel(planning.daily_targets(t.targets, t.season_weights), t.funnel_stages)

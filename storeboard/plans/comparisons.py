@@ -117,3 +117,32 @@ def shop_year_end_outlook(sales: DataFrame, scenarios: DataFrame, targets: DataF
     outlook = F.col("actual_to_date").cast("double") * F.col("scale")
     return both.select("shop_id", "target", "actual_to_date", outlook.alias("outlook"),
                        (outlook - F.col("target").cast("double")).alias("gap"))
+
+
+def attainment_as_set(sales: DataFrame, scenarios: DataFrame, targets: DataFrame, season_weights: DataFrame,
+                      as_of: dt.date) -> DataFrame:
+    """Each shop's revenue to date against the targets in force on each day of the year so far.
+
+    A revision holds from the day it was set (UTC) until the next one, so it changes no
+    earlier day.  Days before the first target have no plan."""
+    january = F.lit(as_of.replace(month=1, day=1))
+    rows = targets.where((F.col("year") == as_of.year) & (F.col("measure") == "revenue") & F.col("set_at").isNotNull())
+    rows = rows.select("shop_id", "target_id", "amount", "profile", "set_at", utc_date(F.col("set_at")).alias("since"))
+    last = latest_per_key(rows, ["shop_id", "since"], [F.col("set_at").desc(), F.col("target_id").desc_nulls_last()]).drop("set_at")
+    none = rows.select("shop_id").distinct().select("shop_id", *[
+        F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("target_id", "amount", "profile")], F.lit(None).cast("date").alias("since"))
+    # The row without a date comes first and holds until the first target.
+    following = F.lead("since").over(Window.partitionBy("shop_id").orderBy("since"))
+    spans = last.unionByName(none).withColumn("until", F.least(F.date_sub(following, 1), F.lit(as_of))).withColumn("since", F.greatest("since", january))
+    days = spans.where("since <= until").select("shop_id", "target_id", "amount", "profile", F.explode(F.sequence("since", "until")).alias("day"))
+
+    year = targets.sparkSession.range(1).select(F.lit(as_of.year).alias("year"))
+    shares = planning.seasonal_shares(planning.calendar_of_years(year), season_weights).select("profile", "day", "share")
+    actual = real_sales(sales, scenarios, periods.year_to_date(as_of), ["revenue"]).groupBy("shop_id", "day").agg(F.sum("revenue").alias("actual"))
+    planned = days.join(F.broadcast(shares), ["profile", "day"], "left").join(actual, ["shop_id", "day"], "left")
+    so_far = Window.partitionBy("shop_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return planned.withColumn("planned", F.col("amount").cast("double") * F.col("share")).select(
+        "shop_id", "day", "target_id", "planned",
+        F.coalesce(F.sum("planned").over(so_far), F.lit(0.0)).alias("planned_to_date"),
+        F.coalesce(F.sum("actual").over(so_far), F.lit(0)).cast(MONEY).alias("actual_to_date"),
+    ).withColumn("attainment", ratio("actual_to_date", "planned_to_date"))

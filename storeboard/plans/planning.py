@@ -128,6 +128,22 @@ def units_and_price(mix: DataFrame) -> DataFrame:
                 F.col("list_cost").alias("cost"))
 
 
+def whole_units(mix: DataFrame) -> DataFrame:
+    """Whole units per product and day that add up to the product's rounded year total.
+
+    ``mix`` has ``day``, ``prod_id``, ``revenue`` and ``list_price``.  Each day's units are
+    rounded down, and the units missing from the year go to the days with the largest
+    remainders, the earlier first.  Without a price or revenue units are NULL."""
+    price = F.col("list_price").cast("double")
+    exact = F.when(price != 0, F.round(F.col("revenue") / price, 6)).cast("decimal(28,6)")
+    rows = mix.select("day", "prod_id", exact.alias("exact")).withColumn("whole", F.floor("exact"))
+    of_product = Window.partitionBy("prod_id")
+    missing = F.round(F.sum("exact").over(of_product), 0) - F.sum("whole").over(of_product)
+    rank = F.row_number().over(of_product.orderBy((F.col("exact") - F.col("whole")).desc_nulls_last(), "day"))
+    units = F.col("whole") + F.when(rank <= missing, 1).otherwise(0)
+    return rows.select("day", "prod_id", units.cast("long").alias("units"))
+
+
 def round_half_up(x: Column) -> Column:
     """Nearest integer, halves up, after a 6-place guard against float noise."""
     return F.floor(F.round(x, 6) + F.lit(0.5)).cast("long")
@@ -189,7 +205,7 @@ def shop_products_monthly(targets: DataFrame, season_weights: DataFrame, product
         .select("shop_id", "month", "prod_id", "revenue", units.alias("units"))
 
 
-#: Fitting ends here even if totals with negative days have no exact fit.
+#: Totals with negative days may have no fit; this many rounds tell.
 MOST_ROUNDS = 20_000
 
 
@@ -198,7 +214,8 @@ def fitted_weights(days: pd.DataFrame) -> pd.DataFrame:
 
     ``days`` has one profile's revenue of every day of a year.  The weights of each
     kind in turn are scaled to their totals until all of them fit (iterative
-    proportional fitting).  They are NULL if any total isn't positive."""
+    proportional fitting).  They are NULL if any total isn't positive.  Raises a ValueError
+    if the totals have no fit."""
     places = {kind: days[kind].to_numpy() - 1 for kind in KINDS}
     amounts = days["amount"].to_numpy(dtype=float)
     totals = {kind: np.bincount(places[kind], amounts, size) for kind, size in KINDS.items()}
@@ -214,6 +231,8 @@ def fitted_weights(days: pd.DataFrame) -> pd.DataFrame:
                 off = max(off, np.abs(scale - 1).max())
             if off < 1e-13:
                 break
+        else:
+            raise ValueError(f"no weights fit the revenue of profile {days['profile'].iloc[0]}")
     return pd.DataFrame([
         (days["profile"].iloc[0], kind, i + 1, None if np.isnan(w) else w / weights[kind].sum())
         for kind in KINDS for i, w in enumerate(weights[kind])

@@ -82,4 +82,9 @@ def assert_same(spark_df, duck_df, json_cols: tuple[str, ...] = ()):
     b.sort(key=_key)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert x == y or all(map(_close, x, y)), f"{x} != {y}"
+
+
+def _close(u, v):
+    """Equal, or floats that were rounded to either side of the same value."""
+    return u == v or (isinstance(u, float) and isinstance(v, float) and abs(u - v) < 1.5e-6)
