@@ -13,10 +13,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from storeboard import schemas
 from storeboard.plans import loads
-from storeboard.sources import feed_io
+from storeboard.sources import feed_io, tables
 from storeboard.streaming import results
 from storeboard.streaming.loads import run_until_idle, start_fact_stream
 
@@ -30,6 +30,14 @@ def _paths(out_dir: str, kind: str) -> dict[str, str]:
     }
 
 
+def _result(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A maintained result; empty as long as nothing usable has arrived."""
+    nothing = spark.createDataFrame([], columns)
+    if not tables.path_exists(spark, path):
+        return nothing
+    return spark.read.schema(columns).parquet(path).select(*nothing.columns)
+
+
 def stream_load(spark: SparkSession, kind: str, source_dir: str, out_dir: str,
                 max_files_per_trigger: int | None = None, hooks=()) -> DataFrame:
     """Upsert every delivery file that has arrived into the stored table."""
@@ -37,6 +45,8 @@ def stream_load(spark: SparkSession, kind: str, source_dir: str, out_dir: str,
     q = start_fact_stream(spark, kind, source_dir, p["table"], p["checkpoint"], p["quarantine"],
                           max_files_per_trigger, list(hooks))
     run_until_idle(q)
+    if not tables.path_exists(spark, p["table"]):
+        return spark.createDataFrame([], loads.FACTS[kind][0])
     return loads.read_fact_table(spark, p["table"], kind)
 
 
@@ -47,7 +57,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, scenarios: DataFr
     result = f"{out_dir.rstrip('/')}/daily_revenue"
     stream_load(spark, "sales_day", source_dir, out_dir, max_files_per_trigger,
                 [results.daily_revenue_hook(scenarios, p["table"], result)])
-    return spark.read.parquet(result).select("shop_id", "day", "revenue", "n_products")
+    return _result(spark, result, "shop_id bigint, day date, revenue decimal(22,2), n_products bigint")
 
 
 def stream_site_activity(spark: SparkSession, source_dir: str, scenarios: DataFrame, out_dir: str,
@@ -57,9 +67,8 @@ def stream_site_activity(spark: SparkSession, source_dir: str, scenarios: DataFr
     result = f"{out_dir.rstrip('/')}/site_activity"
     stream_load(spark, "wsite_day", source_dir, out_dir, max_files_per_trigger,
                 [results.site_activity_hook(scenarios, p["table"], result)])
-    df = spark.read.parquet(result)
-    return df.select("shop_id", F.col("month").cast("date").alias("month"), "last_day",
-                     "visits", "unique_visitors", "active", "carts", "sales")
+    counts = [f"{c} bigint" for c in ("visits", "unique_visitors", "active", "carts", "sales")]
+    return _result(spark, result, ", ".join(["shop_id bigint", "month date", "last_day date", *counts]))
 
 
 def stream_dashboard_feed(spark: SparkSession, sales_dir: str, site_dir: str, scenarios: DataFrame,
@@ -72,6 +81,8 @@ def stream_dashboard_feed(spark: SparkSession, sales_dir: str, site_dir: str, sc
     for kind, folder in (("sales_day", sales_dir), ("wsite_day", site_dir)):
         hook = results.feed_hook(kind, scenarios, products, sp["table"], wp["table"], feed_path, as_of)
         stream_load(spark, kind, folder, out_dir, max_files_per_trigger, [hook])
+    if not tables.path_exists(spark, feed_path + "/records"):
+        return spark.createDataFrame([], schemas.FEED)
     return feed_io.read_records(spark, feed_path + "/records")
 
 
@@ -85,4 +96,4 @@ def stream_shop_feed_envelopes(spark: SparkSession, sales_dir: str, site_dir: st
     hook = results.shop_feed_hook(scenarios, products, sp["table"], wp["table"], published, as_of)
     stream_load(spark, "sales_day", sales_dir, out_dir, max_files_per_trigger, [hook])
     stream_load(spark, "wsite_day", site_dir, out_dir, max_files_per_trigger, [hook])
-    return spark.read.schema(results.SHOP_DOCUMENTS).parquet(published).select("batch", "record_count", "document")
+    return _result(spark, published, results.SHOP_DOCUMENTS).select("batch", "record_count", "document")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storeboard import schemas
 from storeboard.plans import loads
-from storeboard.streaming import results, runs
+from storeboard.streaming import results, runs, silence
 from tests.fixtures import frames
 
 
@@ -62,3 +62,38 @@ def test_streamed_daily_revenue_replaces_corrected_values(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.select(*got.columns).collect())
     day6 = [r["revenue"] for r in got.collect() if r["day"] == dt.date(2014, 3, 6)]
     assert day6 == [Decimal("128.00")]
+
+
+def test_streams_return_empty_results_before_anything_arrives(spark, tmp_path):
+    t = frames(spark)
+    incoming, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(incoming)
+    day = dt.date(2014, 3, 20)
+
+    def all_results():
+        yield runs.stream_daily_revenue(spark, incoming, t["scenarios"], f"{out}/revenue")
+        yield runs.stream_site_activity(spark, str(tmp_path), t["scenarios"], f"{out}/site")
+        yield runs.stream_dashboard_feed(spark, incoming, str(tmp_path), t["scenarios"], t["products"], day, f"{out}/feed")
+        yield runs.stream_shop_feed_envelopes(spark, incoming, str(tmp_path), t["scenarios"], t["products"], day, f"{out}/shops")
+        yield silence.stream_silent_shops(spark, incoming, t["scenarios"], f"{out}/silence")
+
+    assert [df.count() for df in all_results()] == [0] * 5
+    _deliver(t["sales_day"].limit(2).withColumn("day", F.lit(None).cast("date")), incoming, "a")
+    assert runs.stream_daily_revenue(spark, incoming, t["scenarios"], f"{out}/revenue").count() == 0
+
+
+def test_silent_shops_are_reported_until_a_late_file_disproves_it(spark, tmp_path):
+    incoming, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(incoming)
+    scenarios = frames(spark)["scenarios"]
+
+    def arrive(name, *deliveries):
+        rows = [(dt.date(2014, 3, 1), shop, 1, metric, None, None, None, None, dt.datetime(2014, 3, day, hour), 1) for shop, metric, day, hour in deliveries]
+        _deliver(spark.createDataFrame(rows, schemas.SALES_DAY), incoming, name)
+        return sorted((r[0], r[1].day, (r[2] - r[1]).days) for r in silence.stream_silent_shops(spark, incoming, scenarios, out, 1).collect())
+
+    assert arrive("a", (1, 0, 1, 0), (2, 0, 3, 0), (3, 1, 1, 0)) == []  # just two days, and a planned row
+    assert arrive("b", (2, 0, 5, 0), (2, 0, 5, 0)) == [(1, 1, 2)]
+    assert arrive("c", (1, 0, 9, 0)) == [(1, 1, 2), (2, 5, 2)]
+    assert arrive("d", (1, 0, 3, 0)) == [(1, 3, 2), (2, 5, 2)]
+    assert arrive("e", (1, 0, 5, 0), (1, 0, 7, 0)) == [(2, 5, 2)]
