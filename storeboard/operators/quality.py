@@ -39,13 +39,15 @@ def key_violations_of(df: DataFrame, table: str) -> DataFrame:
     parts: list[DataFrame] = []
     # Primary key: a key value held by several rows; all identical or not.
     filled = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    distinct_rows = filled.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = distinct_rows.groupBy(*key).agg(
-        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_versions")
+    # Rows are compared by a hash of all columns, so one grouping by key is enough.  The
+    # hash passes over NULLs, so where they stand is hashed too.
+    content = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_key = filled.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_rows"), (F.min(content) != F.max(content)).alias("_differ")
     ).where(F.col("n_rows") > 1)
     parts.append(per_key.select(
         F.lit(table).alias("table_name"),
-        F.when(F.col("_versions") > 1, "primary_key").otherwise("duplicate_row").alias("rule"),
+        F.when(F.col("_differ"), "primary_key").otherwise("duplicate_row").alias("rule"),
         key_text(per_key, key).alias("key_text"), "n_rows",
     ))
     # Not-null and length rules, reported by the row's key.

@@ -162,15 +162,15 @@ def correction_audit(sales) -> DataFrame:
 def orphan_sales(sales, products) -> DataFrame:
     """Current sales of product ids missing from the catalogue, all scenarios.
 
-    Rows are first summed per (product, scenario, shop); the anti join then
-    sees at most one row per shop even for a very busy product."""
-    cur = current_sales(sales.select(*SALES_COLS, "revenue"))
+    The unknown ids are found first, so only their few rows are put in order of
+    delivery.  These are summed per shop before they are summed per product."""
+    unknown = sales.select("prod_id").where(F.col("prod_id").isNotNull()).distinct().join(products.select("prod_id"), "prod_id", "left_anti")
+    cur = current_sales(sales.select(*SALES_COLS, "revenue").join(unknown, "prod_id", "left_semi"))
     per_shop = cur.groupBy("prod_id", "metric_id", "shop_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("revenue").alias("revenue"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
     )
-    orphans = per_shop.join(products.select("prod_id"), "prod_id", "left_anti")
-    return orphans.groupBy("prod_id", "metric_id").agg(
+    return per_shop.groupBy("prod_id", "metric_id").agg(
         resum("n_rows"), resum("revenue"),
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
         F.count(F.lit(1)).alias("n_shops"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,11 +40,22 @@ def with_month(df: DataFrame, day_col: str = "day") -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing whatever was stored there before."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write a table, replacing whatever was stored there before.
+
+    Where a table stands, the new one is first written beside it.  So if its calculation
+    fails or is stopped, the old table stays readable; only the finished rows are copied over."""
+    spark, beside = df.sparkSession, None
+    if path_exists(spark, path):
+        beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+        _writer(df, partition_by).parquet(beside)
+        df = spark.read.schema(df.schema).parquet(beside)
+    _writer(df, partition_by).mode("overwrite").parquet(path)
+    if beside:
+        remove_own_path(spark, beside)
+
+
+def _writer(df: DataFrame, partition_by: list[str] | None) -> DataFrameWriter:
+    return df.write.partitionBy(*partition_by) if partition_by else df.write
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storeboard import schemas
 from storeboard.plans import loads
+from storeboard.sources import tables
 from tests.fixtures import frames
 
 D = dt.date
@@ -108,3 +109,15 @@ def test_product_rules(spark):
     assert kept == [1, 3]
     reasons = {r["prod_id"]: r["reason"] for r in spark.read.parquet(work + "/q").collect()}
     assert reasons == {2: "unique", 4: "length:prod_name", 5: "not_null:prod_type", 6: "length:prod_desc"}
+
+
+def test_a_stopped_load_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    old = spark.range(5).select("id", (F.col("id") % 2).alias("part"))
+    tables.replace_table(old, path, ["part"])
+    failing = old.select("id", F.when(F.col("id") == 4, F.raise_error(F.lit("stopped"))).otherwise(F.col("part")).cast("long").alias("part"))
+    with pytest.raises(Exception, match="stopped"):
+        tables.replace_table(failing, path, ["part"])
+    assert spark.read.parquet(path).count() == 5
+    tables.replace_table(old.where("id > 2"), path, ["part"])
+    assert sorted((r["id"], r["part"]) for r in spark.read.parquet(path).collect()) == [(3, 1), (4, 0)]
