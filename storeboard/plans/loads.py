@@ -233,10 +233,6 @@ def store_site_plan(spark: SparkSession, loaded_site: DataFrame, plan: DataFrame
         *[F.col(c).cast("int").alias(c) for c in schemas.SITE_COUNTERS],
     )
     table = keep.unionByName(tagged)
-    staging = fresh_path(spark, "staging")
-    tables.with_month(table).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(staging)
-    staged = spark.read.parquet(staging)
-    assert_unique(staged, schemas.SITE_KEY, "site fact table")
-    tables.replace_table(staged.hint("rebalance", "month"), table_path, ["month"])
-    tables.remove_own_path(spark, staging)
+    assert_unique(table, schemas.SITE_KEY, "site fact table")
+    tables.replace_table(tables.with_month(table).hint("rebalance", "month"), table_path, ["month"])
     return spark.read.parquet(table_path).select(*SITE_FACT_COLS)
