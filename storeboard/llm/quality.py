@@ -19,8 +19,10 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-#: The least distance from the median at which a value of each measure counts as unusual.
+#: Distance from the median at which a value counts as unusual where a measure has no spread.
 MEASURES = {"symbols_per_word": 0.1, "letters_per_word": 1.5, "capitals_share": 0.2, "repeated_lines_share": 0.5}
+#: How many times as far as the other tail a tail of usual values can reach.
+MOST_SKEW = 3
 
 
 def occurrences(text: Column, characters: str) -> Column:
@@ -31,11 +33,11 @@ def counted(docs: DataFrame) -> DataFrame:
     """Word, symbol and repetition counts of column ``text``; the text itself goes."""
     text = F.coalesce("text", F.lit(""))
     words = docs.withColumn("words", F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""))
-    words = words.withColumn("n_words", F.size("words").cast("long"))
+    words = words.withColumns({"n_words": F.size("words").cast("long"), "hashes": F.transform("words", lambda word: F.xxhash64(word))})
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     counts = words.withColumn("lines", lines).withColumn(
         "windows",
-        F.when(F.col("n_words") > WINDOW, F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW)))),
+        F.when(F.col("n_words") > WINDOW, F.transform(F.sequence(F.lit(1), F.size("hashes") - WINDOW + 1), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))),
     )
     counts = counts.select(
         *(c for c in docs.columns if c != "text"), "n_words", "windows",
@@ -70,16 +72,20 @@ def usual_ranges(measured: DataFrame, least_docs: int, spread: float) -> DataFra
     def usual(c: str) -> Column:
         best = F.when(F.col("n") >= least_docs, F.col(c)).when(F.col("n_lang") >= least_docs, F.col(f"{c}_lang")).otherwise(F.col(f"{c}_all"))
         low, middle, high = (F.kll_sketch_get_quantile_double(best, F.lit(q)) for q in (0.1, 0.5, 0.9))
-        # Junk pulls one tail out, so the narrower side tells the usual spread.
-        reach = F.greatest(F.lit(MEASURES[c]), spread * F.least(middle - low, high - middle))
-        return F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(f"range_{c}")
+        below, above = middle - low, high - middle
+
+        def reach(own: Column, other: Column) -> Column:
+            tail = F.least(own, MOST_SKEW * other)  # junk can pull one tail far out
+            return F.when(tail > 0, spread * tail).otherwise(MEASURES[c])
+
+        return F.struct((middle - reach(below, above)).alias("low"), (middle + reach(above, below)).alias("high")).alias(f"range_{c}")
 
     return joined.select(F.col("lang").alias("l"), F.col("source").alias("s"), *map(usual, MEASURES))
 
 
 def judged(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-    least_words: int = 20, most_repeated: int = 30, least_docs: int = 100, spread: float = 4.0,
+    least_words: int = 20, most_repeated: int = 30, least_docs: int = 100, spread: float = 6.0,
 ) -> DataFrame:
     """Counts and verdict for every document.
 
@@ -87,8 +93,9 @@ def judged(
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (fewer than ``least_words`` words, or
     more than ``most_repeated`` percent of them in repeated runs of eight), ``kept``, and the
     measures.  ``kept`` is false for documents that fail the base rules and for those with a
-    measure outside the usual range, which lies ``spread`` times the distance from the median
-    to the nearer outer decile around the median.
+    measure outside the usual range.  Each end of that range lies ``spread`` times as far from
+    the median as the outer decile on its side, counted as at most ``MOST_SKEW`` times as far
+    as the other one.  Only where a decile equals the median is the distance a fixed one.
 
     Null and empty texts have no words and fail.  A null language or source is a kind of its
     own.  Rows that repeat an id are judged one by one.  An empty table gives an empty result.

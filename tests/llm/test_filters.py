@@ -44,6 +44,23 @@ def test_quality_counts_and_verdicts(spark):
     assert all(got[i].kept for i in range(40) if not got[i].base_failed)
 
 
+def test_quality_ranges_follow_the_quantiles_of_each_source(spark):
+    # Made-up texts: short words in one source and long ones in the other, some far from the rest.
+    pick, rows = random.Random(5), []
+    for i in range(300):
+        usual = 4 if i % 2 else 9
+        letters = usual + pick.choice([-1, -0.5, 0, 0, 0.5, 1]) * 0.2 + (i % 25 == 0) * pick.choice([-1.4, 1.4])
+        n_long = round(40 * (letters - int(letters)))
+        rows.append((i, " ".join(f"{i * 40 + k:x}".rjust(int(letters) + (k < n_long), "x")[-int(letters) - (k < n_long):] for k in range(40)), "en", f"s{i % 2}", 1))
+    got = quality.judged(spark.createDataFrame(rows, SCHEMA)).collect()
+    for odd in (0, 1):
+        own = {r.doc_id: r.letters_per_word for r in got if r.doc_id % 2 == odd and not r.base_failed}
+        low, middle, high = (sorted(own.values())[-int(-q * len(own) // 1) - 1] for q in (0.1, 0.5, 0.9))
+        expected = {i for i, x in own.items() if middle - 6 * min(middle - low, 3 * (high - middle)) <= x <= middle + 6 * min(high - middle, 3 * (middle - low))}
+        assert len(own) == 150 and {r.doc_id for r in got if r.kept and r.doc_id in own} == expected
+        assert odd or len(expected) < len(own)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up texts; "vilebrute" and "grimtoad" stand for slurs.
     pick = random.Random(3)
