@@ -60,6 +60,20 @@ def test_equal_texts_share_a_shard(spark):
     assert len(n) == 4 and max(n.values()) < 1.05 * min(n.values())
 
 
+def test_large_groups_stay_whole_while_a_shard_has_room(spark, monkeypatch):
+    # Per shard there are 500 rows: three groups fill most of one each, the fourth more than one.
+    rows = [(i, f"copied text {i % 3}", "en", "web", 1) for i in range(1200)] + [(2000 + i, "copied text 9", "en", "web", 1) for i in range(600)]
+    rows += [(3000 + i, f"other text {i}", "en", "web", 1) for i in range(200)]
+    for rows_per_part in (sharding.ROWS_PER_PART, 0.01):
+        monkeypatch.setattr(sharding, "ROWS_PER_PART", rows_per_part)
+        got = sharding.sharded(spark.createDataFrame(rows, SCHEMA), shards=4).collect()
+        places = [{r.shard for r in got if r.text == f"copied text {k}"} for k in (0, 1, 2, 9)]
+        assert [len(p) for p in places[:3]] == [1, 1, 1] and len(set.union(*places[:3])) == 3 and len(places[3]) > 1
+        n = Counter(r.shard for r in got)
+        assert max(n.values()) < 1.05 * min(n.values())
+        assert all(sorted(r.slot for r in got if r.shard == s) == list(range(n[s])) for s in range(4))
+
+
 def test_archive_gives_every_payload_back(spark):
     pages = [
         (1, "http://a.example/x y", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b.example/", None), (4, "http://b.example/", ""),
