@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from storeboard.llm import decontamination, masked_lm, quality, toxicity
@@ -74,6 +76,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert all((got[i].toxic_score >= 0.5) == y for i, _, y in rows if i % 5 == 0)
     assert got[1000].toxic_score < 0.5 and got[1001].toxic_score < 0.5 and got[1000].toxic_evidence == []
     assert set(got[20].toxic_evidence) <= {i for i, _, y in rows if y and i % 5}
+    assert all(i not in r.toxic_evidence for i, r in got.items())
+    index = toxicity.fitted(docs.select(F.col("doc_id").alias("id"), "text"), labels.selectExpr("doc_id id", "toxic label").dropna(), 2000, 1.0, 1.0, 0.0)
+    vectors = {}
+    for i, t, _ in rows:
+        at = index.column[toxicity.byte_terms(pa.array([t]))[0]]
+        vectors[i] = dict(zip(*(x.tolist() for x in index.vector(at[at >= 0])), strict=True))
+    for i, own in vectors.items():
+        cosine = [0.0 if j == i else sum(w * vectors[j].get(t, 0.0) for t, w in own.items()) for j in index.ids.tolist()]
+        without = index.ids.tolist().index(i) if i in index.ids else -1
+        number, found = index.nearest(np.array(list(own), int), np.array(list(own.values())), 15, without)
+        assert np.allclose(found, sorted((c for c in cosine if c > 0), reverse=True)[:15]) and np.allclose(found, [cosine[n] for n in number])
+    assert len(index.ids) > 4 * toxicity.INDEX_BLOCK
     assert toxicity.scored(docs, labels.limit(0)).agg(F.max("toxic_score")).first()[0] == 0
 
 
