@@ -191,7 +191,7 @@ def scored(
     The score is the examples' toxic share, weighted by nearness and mixed with the overall
     share at ``prior_weight``; texts without an indexed term, null and empty ones among them,
     get the overall share and no evidence.  Examples without a label, an id or a document are
-    passed over, and a row's own example doesn't count for it.  Without any examples every score is 0.  Repeated rows get equal scores.
+    passed over, and a row's own example doesn't count for it.  Without any examples every score is 0.  Rows that repeat an id and its text get equal scores.
     """
     columns = [c for c in docs.columns if c not in (score_col, evidence_col)]
     docs = docs.select(*columns)

@@ -129,6 +129,30 @@ def test_pipeline_keeps_clean_documents(spark):
     assert len(words(leak)) == 30
 
 
+@pytest.mark.parametrize("rows", [0, 1000])
+def test_pipeline_on_empty_tables_and_clashing_columns(spark, rows):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    docs = spark.createDataFrame(corpus(), SCHEMA).limit(rows)
+    for c in ("id", "label", "size", "copies", "target", "component_id", "item_id", "toxic_score", "shard", "slot"):
+        docs = docs.withColumn(c, F.lit("clash"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, None)], "item_id long, text string").limit(rows).write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").limit(rows).write.parquet(f"{folder}/labels.parquet")
+    got = corpus_pipeline.run(spark, folder)
+    assert set(got.columns) == set(docs.columns) and (got.count() > 0) == (rows > 0)
+    assert got.filter("size <> 'clash' or copies <> 'clash' or toxic_score <> 'clash'").count() == 0
+
+
+def test_archive_of_an_empty_table_and_with_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "u", "one"), (2, "u", "one")], "page_id long, url string, html string")
+    for c in ("payload", "payload_digest", "record_type", "refers_to", "size"):
+        pages = pages.withColumn(c, F.lit("clash"))
+    for n, expected in ((0, []), (2, [(1, "revisit", 2), (2, "response", None)])):
+        path = tempfile.mkdtemp(prefix="archive-") + "/warc"
+        warc.write_archive(pages.limit(n), path)
+        assert sorted((r.page_id, r.record_type, r.refers_to) for r in warc.read_archive(spark, path).collect()) == expected
+
+
 def test_pipeline_drops_documents_four_fifths_alike(spark):
     text = [f"w{k}" for k in range(104)]  # 100 runs of five words
     near = [*text[:50], "new", "words", *text[50:]]
