@@ -17,7 +17,11 @@ SIMILAR_PERCENT = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half.
+
+    Null and empty texts score as the labelled examples do on average, so they stay
+    unless most examples are toxic.  Repeated rows stay or go together.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     score = "score_of_" + max(docs.columns, key=len)  # a name that no column has
     scored = toxicity.scored(docs, labels, score_col=score, evidence_col=f"{score}_evidence")
@@ -43,7 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item.
+
+    Null and empty texts hold none and stay.  Each row is judged by its own text, also
+    where rows share an id or have none.
+    """
     rows, number = numbered(docs, "benchmark_decontamination")
     leaks = decontamination.contaminated(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=number)
     return rows.join(leaks.select(number).distinct(), number, "left_anti").select(*docs.columns)
@@ -64,7 +72,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their shard and slot."""
+    """All documents with their shard and slot.
+
+    Null and empty texts take a slot like any others, and equal texts share a shard
+    while one has room for them.  Columns named ``shard`` or ``slot`` are replaced.
+    """
     return sharding.sharded(docs)
 
 
