@@ -4,11 +4,15 @@ A small network sees the words on both sides of a gap and predicts the word in i
 Every word of a document is masked in turn; the sum of the log-probabilities of the
 words, each given its neighbours, is the document's score.
 
-Words are counted over all documents in a table of fixed size.  Frequent words are
-classes of their own, the others share classes; the network predicts the class, and
-the counts give the word within it.  Training passes over all documents where they lie:
-each task trains a copy of the network on a fixed share of the places in its texts, and
-the copies are averaged in proportion to what they saw.
+All words are counted exactly, in a stored table.  The most frequent ones are the network's
+vocabulary, which grows with the corpus; all other words are one symbol to it, and their
+counts tell them apart.  The vocabulary lies in classes that cover equal shares of the
+corpus: the network predicts the class, then the word within it, so the probabilities of
+all words add up to one without a sum over the whole vocabulary.
+
+Training covers every place of every text once, where the texts lie: in each round the tasks
+train copies of the network on their part of the texts, and the copies are averaged in
+proportion to what they saw.
 """
 
 from __future__ import annotations
@@ -21,144 +25,214 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeboard.llm.tables import blocks
+from storeboard.llm.tables import blocks, store
 from storeboard.llm.words import mix, split_words
 
 BLOCK_BYTES = 2 << 20
-BUCKETS, CONTEXT = 1 << 16, 1 << 12
-OWN_CLASS, SHARED_CLASSES = 48, 16
-CLASSES = OWN_CLASS + SHARED_CLASSES
+WORDS_PER_CUBE_ROOT = 32
 OFFSETS = (-2, -1, 1, 2)
-HIDDEN = 32
-BATCH, SCORE_BATCH = 1024, 1 << 14
-SLICES = 32
-SHAPES = {"embed": (len(OFFSETS), CONTEXT + 1, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, CLASSES), "out_bias": (CLASSES,)}
-
-
-class Network:
-    """Embeddings for each place around the gap, one hidden layer, softmax over classes."""
-
-    def __init__(self, flat: np.ndarray | None = None):
-        size = sum(int(np.prod(s)) for s in SHAPES.values())
-        if flat is None:
-            flat = (mix(np.arange(size, dtype=np.uint64) + np.uint64(1)) / 2.0**64 - 0.5) * 0.2
-        self.flat = np.array(flat, np.float32)
-        self.views, at = {}, 0
-        for name, shape in SHAPES.items():
-            n = int(np.prod(shape))
-            self.views[name] = self.flat[at : at + n].reshape(shape)
-            at += n
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and class log-probabilities for rows of neighbours."""
-        v = self.views
-        hidden = np.tanh(sum(v["embed"][j, context[:, j]] for j in range(len(OFFSETS))) + v["bias"])
-        logits = hidden @ v["out"] + v["out_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def train(self, context: np.ndarray, target: np.ndarray, past: "Network", rate: float) -> None:
-        """One Adagrad step; ``past`` holds the squared gradients so far."""
-        hidden, log_p = self.forward(context)
-        error = np.exp(log_p)
-        error[np.arange(len(target)), target] -= 1
-        back = (error @ self.views["out"].T) * (1 - hidden**2)
-        for name, slope in (("out", hidden.T @ error), ("out_bias", error.sum(axis=0)), ("bias", back.sum(axis=0))):
-            past.views[name] += slope**2
-            self.views[name] -= rate * slope / np.sqrt(past.views[name] + 1e-6)
-        for j in range(len(OFFSETS)):
-            rows, inverse = np.unique(context[:, j], return_inverse=True)
-            slope = np.zeros((len(rows), HIDDEN), np.float32)
-            np.add.at(slope, inverse, back)
-            past.views["embed"][j, rows] += slope**2
-            self.views["embed"][j, rows] -= rate * slope / np.sqrt(past.views["embed"][j, rows] + 1e-6)
+EMBED, HIDDEN = 16, 32
+BATCH, SCORE_BATCH = 1 << 12, 1 << 15
+SLICE = 1 << 16
 
 
 class Vocabulary:
-    """Context number, class and share of its class for every bucket of words."""
+    """The frequent words and one symbol for all others, numbered by falling count.
 
-    def __init__(self, counts: np.ndarray):
-        rank = np.empty(BUCKETS, np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(BUCKETS)
-        own = CONTEXT // 2
-        self.context = np.where(rank < own, rank, own + np.arange(BUCKETS) % (CONTEXT - own)).astype(np.int32)
-        self.kind = np.where(rank < OWN_CLASS, rank, OWN_CLASS + np.arange(BUCKETS) % SHARED_CLASSES)
-        seen = counts + 1.0
-        self.log_share = np.log(seen / np.bincount(self.kind, seen, CLASSES)[self.kind])
+    ``kind`` is the class of each symbol and ``edge`` the first symbol of each class.
+    """
 
+    def __init__(self, words: np.ndarray, counts: np.ndarray, other: int):
+        counts = np.append(counts, other)
+        order = np.argsort(-counts, kind="stable")
+        symbol = np.empty(len(order), np.int32)
+        symbol[order] = np.arange(len(order))
+        self.other, self.blank = int(symbol[-1]), len(order)
+        by_hash = np.argsort(words)
+        self.words, self.symbol = words[by_hash], symbol[:-1][by_hash]
+        self.counts = np.maximum(counts[order], 1)
+        before = np.cumsum(self.counts) - self.counts
+        share = before * int(np.ceil(np.sqrt(len(order)))) // self.counts.sum()
+        self.kind = np.cumsum(np.append(False, share[1:] != share[:-1])).astype(np.int16)
+        self.edge = np.searchsorted(self.kind, np.arange(self.kind[-1] + 2))
+
+    @classmethod
+    def from_parts(cls, parts: dict) -> Vocabulary:
+        """The vocabulary whose ``vars`` are ``parts``, as broadcasts carry them."""
+        out = cls.__new__(cls)
+        vars(out).update(parts)
+        return out
+
+    def symbols(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.full(len(hashes), self.other, np.int32)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, self.symbol[at], self.other).astype(np.int32)
+
+    def neighbours(self, symbol: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Symbols around each word; outside the text there is a blank."""
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        edge, n = max(map(abs, OFFSETS)), len(symbol)
+        symbol, text = np.pad(symbol, edge), np.pad(text, edge, constant_values=-1)
+        out = np.empty((n, len(OFFSETS)), np.int32)
+        for j, offset in enumerate(OFFSETS):
+            near = slice(edge + offset, edge + offset + n)
+            out[:, j] = np.where(text[near] == text[edge : edge + n], symbol[near], self.blank)
+        return out
+
+
+def softmax(hidden: np.ndarray, weight: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(log-probability of each row's target, shares of all outputs, their sums)."""
+    shares = hidden @ weight.T + bias
+    shares -= shares.max(axis=1, keepdims=True)
+    own = shares[np.arange(len(target)), target]
+    np.exp(shares, out=shares)
+    total = shares.sum(axis=1, keepdims=True)
+    return own - np.log(total[:, 0]), shares, total
 
-def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts, lower=True)
-    return (words.hashes % np.uint64(BUCKETS)).astype(np.int64), words.first
 
+class Network:
+    """Embeddings of the neighbours, one hidden layer, softmax over classes and within each."""
+
+    def __init__(self, words: Vocabulary, flat: np.ndarray | None = None):
+        self.words, n, kinds = words, len(words.kind), len(words.edge) - 1
+        shapes = {
+            "embed": (n + 1, EMBED), "join": (len(OFFSETS) * EMBED, HIDDEN), "bias": (HIDDEN,),
+            "kind": (kinds, HIDDEN), "kind_bias": (kinds,), "word": (n, HIDDEN), "word_bias": (n,),
+        }
+        ends = np.cumsum([int(np.prod(s)) for s in shapes.values()])
+        self.flat = np.zeros(ends[-1], np.float32) if flat is None else np.array(flat, np.float32)
+        self.views = {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), np.split(self.flat, ends[:-1]), strict=True)}
+
+    @classmethod
+    def untrained(cls, words: Vocabulary) -> Network:
+        """Knows how frequent each word is, and nothing of its neighbours."""
+        out = cls(words)
+        for name in ("embed", "join"):
+            v = out.views[name]
+            v[:] = (mix(np.arange(v.size, dtype=np.uint64) + np.uint64(1)) / 2.0**64 - 0.5).reshape(v.shape)
+        out.views["kind_bias"][:] = np.log(np.add.reduceat(words.counts, words.edge[:-1]))
+        out.views["word_bias"][:] = np.log(words.counts)
+        return out
+
+    def log_probabilities(self, context: np.ndarray, target: np.ndarray, past: Network | None = None, rate: float = 0.0) -> np.ndarray:
+        """Of each target, given its neighbours.  With ``past``, the squared gradients so far, also learn."""
+        v, words = self.views, self.words
+        near = v["embed"][context].reshape(len(context), -1)
+        hidden = np.tanh(near @ v["join"] + v["bias"])
+        kind = words.kind[target]
+        log_p, shares, total = softmax(hidden, v["kind"], v["kind_bias"], kind)
+        steps = []
+        if past:
+            shares /= total
+            shares[np.arange(len(kind)), kind] -= 1
+            back = shares @ v["kind"]
+            steps += [("kind", slice(None), shares.T @ hidden), ("kind_bias", slice(None), shares.sum(axis=0))]
+        order = np.argsort(kind, kind="stable")
+        ends = np.searchsorted(kind[order], np.arange(len(words.edge)))
+        for c in np.flatnonzero((np.diff(words.edge) > 1) & (np.diff(ends) > 0)):
+            rows, own = order[ends[c] : ends[c + 1]], slice(words.edge[c], words.edge[c + 1])
+            among, seen = target[rows] - words.edge[c], hidden[rows]
+            within, shares, total = softmax(seen, v["word"][own], v["word_bias"][own], among)
+            log_p[rows] += within
+            if past:
+                shares /= total
+                shares[np.arange(len(rows)), among] -= 1
+                back[rows] += shares @ v["word"][own]
+                steps += [("word", own, shares.T @ seen), ("word_bias", own, shares.sum(axis=0))]
+        if past:
+            back *= 1 - hidden**2
+            slope = (back @ v["join"].T).reshape(-1, EMBED)
+            order = np.argsort(context.ravel())
+            rows = context.ravel()[order]
+            first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            steps += [("embed", rows[first], np.add.reduceat(slope[order], first)), ("join", slice(None), near.T @ back), ("bias", slice(None), back.sum(axis=0))]
+            for name, at, slope in steps:
+                past.views[name][at] += slope**2
+                v[name][at] -= rate * slope / np.sqrt(past.views[name][at] + 1)
+        return log_p
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n): how often the corpus has each word, by its hash."""
 
-def neighbours(bucket: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Context numbers around each word; outside the text there is a blank."""
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    edge = max(map(abs, OFFSETS))
-    number = np.pad(vocabulary.context[bucket], edge, constant_values=CONTEXT)
-    text = np.pad(text, edge, constant_values=-1)
-    n, out = len(bucket), np.empty((len(bucket), len(OFFSETS)), np.int32)
-    for j, offset in enumerate(OFFSETS):
-        near = slice(edge + offset, edge + offset + n)
-        out[:, j] = np.where(text[near] == text[edge : edge + n], number[near], CONTEXT)
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks(batches, "text", 4 * BLOCK_BYTES):
+            word, n = np.unique(split_words(rows.column("text"), lower=True).hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
+    return store(docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for rows in blocks(batches, "text", BLOCK_BYTES):
-            total += np.bincount(word_buckets(rows.column("text"))[0], minlength=BUCKETS)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
 
-    counts = np.zeros(BUCKETS, np.int64)
-    for bucket, n in docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        counts[bucket] = n
-    return counts
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """The most frequent words, 32 times the cube root of the corpus's length in words."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    top = counts.orderBy(F.desc("n"), "word").limit(int(WORDS_PER_CUBE_ROOT * total ** (1 / 3))).toArrow()
+    n = top.column("n").to_numpy()
+    return Vocabulary(top.column("word").to_numpy().view(np.uint64), n, total - int(n.sum()))
 
 
 def averaged(table: pa.Table) -> pa.Table:
     """One slice of the networks' weights, averaged by what each network has seen."""
     seen = table.column("seen").to_numpy()
-    total = sum(n * np.frombuffer(w, np.float32).astype(float) for n, w in zip(seen, table.column("weights").to_pylist(), strict=True))
-    mean = (total / max(seen.sum(), 1)).astype(np.float32)
+    total = sum(n * np.frombuffer(w.as_buffer(), np.float32).astype(float) for n, w in zip(seen, table.column("weights"), strict=True))
+    mean = (total / seen.sum()).astype(np.float32)
     return pa.table({"slice": table.column("slice")[:1], "task": table.column("task")[:1], "seen": pa.array([seen.sum()]), "weights": pa.array([mean.tobytes()], pa.binary())})
 
 
-def trained(docs: DataFrame, vocabulary: Vocabulary, passes: int, every: int, rate: float) -> Network:
-    """Average of networks trained on one in ``every`` places of all documents."""
-    spark, network = docs.sparkSession, Network()
+def trained(docs: DataFrame, words: Vocabulary, rounds: int = 2, rate: float = 0.1) -> Network:
+    """A network that has learned from every place of all texts, each in one of the rounds."""
+    spark, network = docs.sparkSession, Network.untrained(words)
     schema = "slice int, task long, seen long, weights binary"
-    for turn in range(passes):
-        sent = spark.sparkContext.broadcast((network.flat, vars(vocabulary)))
+    for turn in range(rounds):
+        sent = spark.sparkContext.broadcast((vars(words), network.flat))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, past, seen = Network(sent.value[0]), Network(np.zeros_like(sent.value[0])), 0
-            words = Vocabulary.__new__(Vocabulary)
-            vars(words).update(sent.value[1])
+            words, flat = Vocabulary.from_parts(sent.value[0]), sent.value[1]
+            own, past, seen = Network(words, flat), Network(words), 0
             for rows in blocks(batches, "text", BLOCK_BYTES):
-                bucket, first = word_buckets(rows.column("text"))
-                chosen = np.flatnonzero(mix(np.arange(len(bucket), dtype=np.uint64) + np.uint64(turn << 40)) % np.uint64(every) == 0)
-                context, target = neighbours(bucket, first, words)[chosen], words.kind[bucket[chosen]]
-                for at in range(0, len(chosen), BATCH):
-                    own.train(context[at : at + BATCH], target[at : at + BATCH], past, rate)
-                seen += len(chosen)
+                found = split_words(rows.column("text"), lower=True)
+                target = words.symbols(found.hashes)
+                context = words.neighbours(target, found.first)
+                for at in range(0, len(target), BATCH):
+                    own.log_probabilities(context[at : at + BATCH], target[at : at + BATCH], past, rate)
+                seen += len(target)
             if seen:
-                parts = [w.tobytes() for w in np.array_split(own.flat, SLICES)]
-                task = [TaskContext.get().partitionId()] * SLICES
-                yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(task, pa.int64()), pa.array([seen] * SLICES, pa.int64()), pa.array(parts, pa.binary())], ["slice", "task", "seen", "weights"])
+                parts = [own.flat[at : at + SLICE].tobytes() for at in range(0, len(own.flat), SLICE)]
+                n, task = len(parts), TaskContext.get().partitionId()
+                yield pa.RecordBatch.from_arrays([pa.array(range(n), pa.int32()), pa.array([task] * n, pa.int64()), pa.array([seen] * n, pa.int64()), pa.array(parts, pa.binary())], ["slice", "task", "seen", "weights"])
 
-        copies = docs.select("text").mapInArrow(run, schema)
-        near = copies.groupBy("slice", (F.col("task") / 64).cast("long").alias("group")).applyInArrow(averaged, schema)
+        part = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        near = part.mapInArrow(run, schema).groupBy("slice", (F.col("task") / 64).cast("long").alias("group")).applyInArrow(averaged, schema)
         slices = near.groupBy("slice").applyInArrow(averaged, schema).orderBy("slice").collect()
         if slices:
-            network = Network(np.concatenate([np.frombuffer(r.weights, np.float32) for r in slices]))
+            network = Network(words, np.concatenate([np.frombuffer(r.weights, np.float32) for r in slices]))
     return network
 
 
-def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passes: int = 2, every: int = 8, rate: float = 0.05) -> DataFrame:
+def known_scores(docs: DataFrame, network: Network) -> DataFrame:
+    """(id, n_words, known, others): the score of all symbols, and the words that share one."""
+    sent = docs.sparkSession.sparkContext.broadcast((vars(network.words), network.flat))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Vocabulary.from_parts(sent.value[0])
+        model = Network(words, sent.value[1])
+        for rows in blocks(batches, "text", BLOCK_BYTES):
+            found = split_words(rows.column("text"), lower=True)
+            target = words.symbols(found.hashes)
+            context, total = words.neighbours(target, found.first), np.zeros(len(target) + 1)
+            for at in range(0, len(target), SCORE_BATCH):
+                total[at + 1 : at + 1 + SCORE_BATCH] = model.log_probabilities(context[at : at + SCORE_BATCH], target[at : at + SCORE_BATCH])
+            total = np.cumsum(total)[found.first]
+            other = target == words.other
+            offsets = np.append(0, np.cumsum(other))[found.first].astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.hashes[other].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(np.diff(found.first)), pa.array(np.diff(total)), others], ["id", "n_words", "known", "others"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, known double, others array<long>")
+
+
+def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 2) -> DataFrame:
     """Pseudo-log-likelihood of every document under a model trained on all of them.
 
     Returns one row per input row: the id column, ``n_words``, ``log_likelihood`` (sum over
@@ -166,27 +240,13 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pass
     Documents with a low mean are unlike the rest of the corpus.
 
     Null and empty texts have no words, a sum of 0 and a null mean.  Repeated rows get equal
-    scores, and ids may be null.  An empty table gives an empty result.
+    scores up to rounding, and ids may be null.  An empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    vocabulary = Vocabulary(word_counts(docs))
-    network = trained(docs, vocabulary, passes, every, rate)
-    sent = docs.sparkSession.sparkContext.broadcast((network.flat, vars(vocabulary)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words = Network(sent.value[0]), Vocabulary.__new__(Vocabulary)
-        vars(words).update(sent.value[1])
-        for rows in blocks(batches, "text", BLOCK_BYTES):
-            bucket, first = word_buckets(rows.column("text"))
-            context, kind = neighbours(bucket, first, words), words.kind[bucket]
-            total = np.concatenate([[0.0], words.log_share[bucket]])
-            for at in range(0, len(bucket), SCORE_BATCH):
-                log_p = model.forward(context[at : at + SCORE_BATCH])[1]
-                total[at + 1 : at + 1 + len(log_p)] += log_p[np.arange(len(log_p)), kind[at : at + SCORE_BATCH]]
-            total = np.cumsum(total)
-            n = np.diff(first)
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), pa.array(total[first[1:]] - total[first[:-1]])], ["id", "n_words", "log_likelihood"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    out = docs.mapInArrow(run, f"id {kind}, n_words long, log_likelihood double")
+    counts = word_counts(docs)
+    words = vocabulary(counts)
+    known = store(known_scores(docs, trained(docs, words, rounds)).withColumn("row", F.monotonically_increasing_id()), "known_scores")
+    chance = F.log(F.col("n") / int(words.counts[words.other]))
+    rest = known.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row").agg(F.sum(chance).alias("rest"))
+    out = known.drop("others").join(rest, "row", "left").withColumn("log_likelihood", F.col("known") + F.coalesce("rest", F.lit(0.0)))
     return out.select(F.col("id").alias(id_col), "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("mean_log_likelihood"))

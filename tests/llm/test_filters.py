@@ -1,10 +1,13 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from storeboard.llm import decontamination, masked_lm, quality, toxicity
+from storeboard.llm.words import split_words
 from tests.llm.samples import SCHEMA, corpus, prose, words
 
 
@@ -100,3 +103,42 @@ def test_masked_model_prefers_word_order_of_the_corpus(spark):
     got = {r.doc_id: r for r in masked_lm.scored(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(got[i].mean_log_likelihood > got[1000 + i].mean_log_likelihood + 0.3 for i in range(20))
     assert got[2000].log_likelihood == 0 and got[2000].mean_log_likelihood is None and got[None].n_words == 0
+
+
+def test_masked_scores_equal_a_plain_loop_over_all_words(spark):
+    rare = " ".join(f"rare{i // 2} w{i % 50}" for i in range(1500))  # made up: more words than the vocabulary takes
+    rows = [(1000, rare)] + [(i, t) for i, t, *_ in corpus() if len(t or "") < 10_000]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    counts = Counter(w for _, t in rows for w in words((t or "").lower()))
+    stored = masked_lm.word_counts(docs)
+    assert sorted(r.n for r in stored.collect()) == sorted(counts.values())
+    vocabulary = masked_lm.vocabulary(stored)
+    model = masked_lm.trained(docs, vocabulary)
+    v, edge, others = model.views, vocabulary.edge, vocabulary.counts[vocabulary.other]
+    assert len(vocabulary.words) < len(counts) and np.abs(v["word"]).max() > 0
+
+    def shares(logits):
+        powers = [math.exp(x) for x in logits]
+        return [x / sum(powers) for x in powers]
+
+    def chances(near):
+        hidden = np.tanh(np.concatenate([v["embed"][x] for x in near]) @ v["join"] + v["bias"])
+        kinds = shares(v["kind"] @ hidden + v["kind_bias"])
+        return [k * x for c, k in enumerate(kinds) for x in shares(v["word"][edge[c] : edge[c + 1]] @ hidden + v["word_bias"][edge[c] : edge[c + 1]])]
+
+    got = {r.id: r.known - sum(math.log(others) for _ in r.others) for r in masked_lm.known_scores(docs, model).collect()}
+    whole = {r.doc_id: r.log_likelihood for r in masked_lm.scored(docs, "id").withColumnRenamed("id", "doc_id").collect()}
+    for i, text in rows[:12]:
+        w = words((text or "").lower())
+        hashes = split_words(pa.array([text]), lower=True).hashes
+        symbols = [vocabulary.blank] * 2 + list(vocabulary.symbols(hashes)) + [vocabulary.blank] * 2
+        score = rest = 0
+        for k, word in enumerate(w):
+            p = chances([symbols[k], symbols[k + 1], symbols[k + 3], symbols[k + 4]])
+            assert abs(sum(p) - 1) < 1e-4
+            score += math.log(p[symbols[k + 2]])
+            if symbols[k + 2] == vocabulary.other:
+                score -= math.log(others)
+                rest += math.log(counts[word])
+        assert abs(got[i] - score) < 1e-3 * max(1, len(w))
+        assert abs(whole[i] - score - rest) < 0.05 * max(1, len(w))
