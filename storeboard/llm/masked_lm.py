@@ -31,8 +31,8 @@ from storeboard.llm.words import mix, split_words
 BLOCK_BYTES = 2 << 20
 WORDS_PER_CUBE_ROOT = 32
 OFFSETS = (-2, -1, 1, 2)
-EMBED, HIDDEN = 16, 32
-BATCH, SCORE_BATCH = 1 << 12, 1 << 15
+EMBED, HIDDEN = 8, 16
+BATCH = 1 << 13
 SLICE = 1 << 16
 
 
@@ -81,14 +81,20 @@ class Vocabulary:
         return out
 
 
-def softmax(hidden: np.ndarray, weight: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(log-probability of each row's target, shares of all outputs, their sums)."""
-    shares = hidden @ weight.T + bias
-    shares -= shares.max(axis=1, keepdims=True)
-    own = shares[np.arange(len(target)), target]
-    np.exp(shares, out=shares)
-    total = shares.sum(axis=1, keepdims=True)
-    return own - np.log(total[:, 0]), shares, total
+def softmax(hidden: np.ndarray, weight: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(log-probability of each row's target, powers of all outputs, their sums)."""
+    powers = hidden @ weight.T
+    powers -= powers.max(axis=1, keepdims=True)
+    own = powers[np.arange(len(target)), target]
+    np.exp(powers, out=powers)
+    total = powers.sum(axis=1, keepdims=True)
+    return own - np.log(total[:, 0]), powers, total
+
+
+def slopes(hidden: np.ndarray, weight: np.ndarray, target: np.ndarray, powers: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of a softmax by its weights and by the hidden layer."""
+    powers[np.arange(len(target)), target] -= total[:, 0]
+    return powers.T @ (hidden / total), powers @ weight / total
 
 
 class Network:
@@ -98,7 +104,7 @@ class Network:
         self.words, n, kinds = words, len(words.kind), len(words.edge) - 1
         shapes = {
             "embed": (n + 1, EMBED), "join": (len(OFFSETS) * EMBED, HIDDEN), "bias": (HIDDEN,),
-            "kind": (kinds, HIDDEN), "kind_bias": (kinds,), "word": (n, HIDDEN), "word_bias": (n,),
+            "kind": (kinds, HIDDEN + 1), "word": (n, HIDDEN + 1),  # the last column is the bias
         }
         ends = np.cumsum([int(np.prod(s)) for s in shapes.values()])
         self.flat = np.zeros(ends[-1], np.float32) if flat is None else np.array(flat, np.float32)
@@ -111,37 +117,35 @@ class Network:
         for name in ("embed", "join"):
             v = out.views[name]
             v[:] = (mix(np.arange(v.size, dtype=np.uint64) + np.uint64(1)) / 2.0**64 - 0.5).reshape(v.shape)
-        out.views["kind_bias"][:] = np.log(np.add.reduceat(words.counts, words.edge[:-1]))
-        out.views["word_bias"][:] = np.log(words.counts)
+        out.views["kind"][:, -1] = np.log(np.add.reduceat(words.counts, words.edge[:-1]))
+        out.views["word"][:, -1] = np.log(words.counts)
         return out
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray, past: Network | None = None, rate: float = 0.0) -> np.ndarray:
         """Of each target, given its neighbours.  With ``past``, the squared gradients so far, also learn."""
         v, words = self.views, self.words
         near = v["embed"][context].reshape(len(context), -1)
-        hidden = np.tanh(near @ v["join"] + v["bias"])
+        hidden = np.ones((len(context), HIDDEN + 1), np.float32)
+        np.tanh(near @ v["join"] + v["bias"], out=hidden[:, :-1])
         kind = words.kind[target]
-        log_p, shares, total = softmax(hidden, v["kind"], v["kind_bias"], kind)
+        log_p, powers, total = softmax(hidden, v["kind"], kind)
         steps = []
         if past:
-            shares /= total
-            shares[np.arange(len(kind)), kind] -= 1
-            back = shares @ v["kind"]
-            steps += [("kind", slice(None), shares.T @ hidden), ("kind_bias", slice(None), shares.sum(axis=0))]
+            slope, back = slopes(hidden, v["kind"], kind, powers, total)
+            steps.append(("kind", slice(None), slope))
         order = np.argsort(kind, kind="stable")
         ends = np.searchsorted(kind[order], np.arange(len(words.edge)))
         for c in np.flatnonzero((np.diff(words.edge) > 1) & (np.diff(ends) > 0)):
             rows, own = order[ends[c] : ends[c + 1]], slice(words.edge[c], words.edge[c + 1])
-            among, seen = target[rows] - words.edge[c], hidden[rows]
-            within, shares, total = softmax(seen, v["word"][own], v["word_bias"][own], among)
+            among, seen, weight = target[rows] - words.edge[c], hidden[rows], v["word"][own]
+            within, powers, total = softmax(seen, weight, among)
             log_p[rows] += within
             if past:
-                shares /= total
-                shares[np.arange(len(rows)), among] -= 1
-                back[rows] += shares @ v["word"][own]
-                steps += [("word", own, shares.T @ seen), ("word_bias", own, shares.sum(axis=0))]
+                slope, more = slopes(seen, weight, among, powers, total)
+                back[rows] += more
+                steps.append(("word", own, slope))
         if past:
-            back *= 1 - hidden**2
+            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
             slope = (back @ v["join"].T).reshape(-1, EMBED)
             order = np.argsort(context.ravel())
             rows = context.ravel()[order]
@@ -180,7 +184,7 @@ def averaged(table: pa.Table) -> pa.Table:
     return pa.table({"slice": table.column("slice")[:1], "task": table.column("task")[:1], "seen": pa.array([seen.sum()]), "weights": pa.array([mean.tobytes()], pa.binary())})
 
 
-def trained(docs: DataFrame, words: Vocabulary, rounds: int = 2, rate: float = 0.1) -> Network:
+def trained(docs: DataFrame, words: Vocabulary, rounds: int = 2, rate: float = 0.2) -> Network:
     """A network that has learned from every place of all texts, each in one of the rounds."""
     spark, network = docs.sparkSession, Network.untrained(words)
     schema = "slice int, task long, seen long, weights binary"
@@ -221,8 +225,8 @@ def known_scores(docs: DataFrame, network: Network) -> DataFrame:
             found = split_words(rows.column("text"), lower=True)
             target = words.symbols(found.hashes)
             context, total = words.neighbours(target, found.first), np.zeros(len(target) + 1)
-            for at in range(0, len(target), SCORE_BATCH):
-                total[at + 1 : at + 1 + SCORE_BATCH] = model.log_probabilities(context[at : at + SCORE_BATCH], target[at : at + SCORE_BATCH])
+            for at in range(0, len(target), BATCH):
+                total[at + 1 : at + 1 + BATCH] = model.log_probabilities(context[at : at + BATCH], target[at : at + BATCH])
             total = np.cumsum(total)[found.first]
             other = target == words.other
             offsets = np.append(0, np.cumsum(other))[found.first].astype(np.int32)

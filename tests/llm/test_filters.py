@@ -115,16 +115,15 @@ def test_masked_scores_equal_a_plain_loop_over_all_words(spark):
     vocabulary = masked_lm.vocabulary(stored)
     model = masked_lm.trained(docs, vocabulary)
     v, edge, others = model.views, vocabulary.edge, vocabulary.counts[vocabulary.other]
-    assert len(vocabulary.words) < len(counts) and np.abs(v["word"]).max() > 0
+    assert len(vocabulary.words) < len(counts) and np.abs(v["word"][:, :-1]).max() > 0
 
     def shares(logits):
         powers = [math.exp(x) for x in logits]
         return [x / sum(powers) for x in powers]
 
     def chances(near):
-        hidden = np.tanh(np.concatenate([v["embed"][x] for x in near]) @ v["join"] + v["bias"])
-        kinds = shares(v["kind"] @ hidden + v["kind_bias"])
-        return [k * x for c, k in enumerate(kinds) for x in shares(v["word"][edge[c] : edge[c + 1]] @ hidden + v["word_bias"][edge[c] : edge[c + 1]])]
+        hidden = np.append(np.tanh(np.concatenate([v["embed"][x] for x in near]) @ v["join"] + v["bias"]), 1)
+        return [k * x for c, k in enumerate(shares(v["kind"] @ hidden)) for x in shares(v["word"][edge[c] : edge[c + 1]] @ hidden)]
 
     got = {r.id: r.known - sum(math.log(others) for _ in r.others) for r in masked_lm.known_scores(docs, model).collect()}
     whole = {r.doc_id: r.log_likelihood for r in masked_lm.scored(docs, "id").withColumnRenamed("id", "doc_id").collect()}
