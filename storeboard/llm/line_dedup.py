@@ -24,7 +24,6 @@ from storeboard.llm.tables import blocks, store
 from storeboard.llm.words import BASE, INVERSE, mix, prefix_sums, span_hashes, split_words
 
 BLOCK_BYTES = 4 << 20
-GROUP_BYTES = 24 << 20
 LEAST_WORDS = 5
 
 
@@ -67,8 +66,8 @@ def all_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, line long, full long, halves array<long>")
 
 
-def variants(docs: DataFrame, bits: np.ndarray, parts: int) -> DataFrame:
-    """Deletion neighbourhoods of the lines that share a half, dealt by variant."""
+def variants(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Deletion neighbourhoods of the lines that share a half; the line itself has place -1."""
     sent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,40 +91,28 @@ def variants(docs: DataFrame, bits: np.ndarray, parts: int) -> DataFrame:
             rest = total[gone] - total[begin[each]] + (total[end[each]] - total[gone + 1]) * INVERSE
             key = np.concatenate([full[pick], mix(rest * back[begin[each]] + (size[each] - 1).astype(np.uint64))])
             each, place = np.concatenate([np.arange(len(pick)), each]), np.concatenate([np.full(len(pick), -1), place])
-            part = (mix(key ^ BASE) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            key, each, place, part = key[order], pick[each[order]], place[order], part[order]
-            cut = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            offsets = pa.array(np.append(cut, len(part)).astype(np.int32))
-            values = [key.view(np.int64), place.astype(np.int32), full[each].view(np.int64), ids[each], line[each].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(part[cut]), *(pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values)], ["part", "key", "place", "full", "id", "line"])
-
-    return docs.mapInArrow(run, "part long, key array<long>, place array<int>, full array<long>, id array<long>, line array<int>")
-
-
-def earlier_neighbours(table: pa.Table) -> pa.Table:
-    """(full, id, line): for lines with an earlier one within one edit, the earliest such line."""
-    key, place, full, ids, line = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("key", "place", "full", "id", "line"))
-    order = np.lexsort((line, ids))
-    rank = np.empty(len(order), np.int64)  # equal for equal lines of a document
-    same = np.concatenate([[False], (ids[order][1:] == ids[order][:-1]) & (line[order][1:] == line[order][:-1])])
-    rank[order] = np.cumsum(~same) - 1
-    at = np.zeros(len(order), np.int64)
-    at[rank] = np.arange(len(order))
-
-    def least(groups: np.ndarray, among: np.ndarray) -> np.ndarray:
-        out = np.full(groups.max(initial=-1) + 1, len(order))
-        np.minimum.at(out, groups[among], rank[among])
-        return out[groups]
-
-    _, by_key = np.unique(key, return_inverse=True)
-    _, by_place = np.unique(by_key * (place.max(initial=0) + 2) + place + 1, return_inverse=True)
-    whole, every = place < 0, np.ones(len(order), bool)
-    best = np.where(whole, least(by_key, every), np.minimum(least(by_place, every), least(by_key, whole)))
-    found = np.flatnonzero(best < rank)
-    found = found[full[at[best[found]]] != full[found]]  # equal lines are known already
-    best = at[best[found]]
-    return pa.table({"full": pa.array(full[found]), "id": pa.array(ids[best]), "line": pa.array(line[best].astype(np.int64))})
+            each = pick[each]
+            values = [key.view(np.int64), place.astype(np.int32), full[each].view(np.int64), ids[each], line[each].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["key", "place", "full", "id", "line"])
+
+    return docs.mapInArrow(run, "key long, place int, full long, id long, line long")
+
+
+def earlier_neighbours(entries: DataFrame) -> DataFrame:
+    """(full, near): for lines with an earlier one within one edit, the earliest such line.
+
+    Two lines are within one edit if they lack a word at the same place or if one of them
+    is whole.  The least line of each place is aggregated before it is shuffled, so a variant
+    that very many lines share doesn't gather them in one task.
+    """
+    own = F.struct("id", "line", "full")
+    places = entries.groupBy("key", "place").agg(F.min(own).alias("first"), F.min("full").alias("a"), F.max("full").alias("b"))
+    whole = F.when(F.col("place") < 0, F.col("first"))
+    keys = places.groupBy("key").agg(F.min("first").alias("every"), F.min(whole).alias("whole"), F.min("a").alias("a"), F.max("b").alias("b"))
+    keys = keys.filter("a <> b").drop("a", "b")
+    best = places.join(keys, "key").select("key", "place", F.when(F.col("place") < 0, F.col("every")).otherwise(F.least("first", "whole")).alias("near"))
+    found = entries.join(best, ["key", "place"]).filter((F.col("near") < own) & (F.col("near.full") != F.col("full")))  # equal lines are known already
+    return found.groupBy("full").agg(F.min(F.struct("near.id", "near.line")).alias("near"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,10 +130,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = store(all_lines(docs), "lines")
     halves = lines.select("full", F.explode("halves").alias("seed")).groupBy("seed").agg(F.min("full").alias("a"), F.max("full").alias("b"))
     bits = seed_filter(halves.filter("a <> b").select("seed"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * size // GROUP_BYTES)
-    near = variants(docs, bits, parts).groupBy("part").applyInArrow(earlier_neighbours, "full long, id long, line long")
-    near = near.groupBy("full").agg(F.min(F.struct("id", "line")).alias("near"))
+    near = earlier_neighbours(store(variants(docs, bits), "line_variants"))
     equal = lines.groupBy("full").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
     known = equal.join(near, "full", "left").filter("n > 1 or near is not null").select("full", F.least("first", "near").alias("first"))
     found = lines.select("full", "id", "line").join(known, "full").filter(F.struct("id", "line") > F.col("first"))

@@ -97,3 +97,10 @@ def test_repeated_lines_equal_all_pairs(spark):
     got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line) for r in got} == expected
     assert all((r.first_id, r.first_line) < (r.doc_id, r.line) for r in got)
+
+
+def test_lines_of_one_template_all_name_the_first(spark):
+    # Made-up lines that differ in one word only, each in a document of its own.
+    docs = spark.range(3000).selectExpr("id as doc_id", "concat('order ', id, ' was sent to the shop') as text").repartition(7)
+    got = line_dedup.repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.line, r.first_id, r.first_line) for r in got) == [(i, 0, 0, 0) for i in range(1, 3000)]
