@@ -105,11 +105,12 @@ def earlier_neighbours(entries: DataFrame) -> DataFrame:
     is whole.  The least line of each place is aggregated before it is shuffled, so a variant
     that very many lines share doesn't gather them in one task.
     """
+    differ = entries.groupBy("key").agg(F.min("full").alias("a"), F.max("full").alias("b")).filter("a <> b").select("key")
+    entries = store(entries.join(differ, "key", "left_semi"), "shared_variants")  # most variants have one line only
     own = F.struct("id", "line", "full")
-    places = entries.groupBy("key", "place").agg(F.min(own).alias("first"), F.min("full").alias("a"), F.max("full").alias("b"))
+    places = entries.groupBy("key", "place").agg(F.min(own).alias("first"))
     whole = F.when(F.col("place") < 0, F.col("first"))
-    keys = places.groupBy("key").agg(F.min("first").alias("every"), F.min(whole).alias("whole"), F.min("a").alias("a"), F.max("b").alias("b"))
-    keys = keys.filter("a <> b").drop("a", "b")
+    keys = places.groupBy("key").agg(F.min("first").alias("every"), F.min(whole).alias("whole"))
     best = places.join(keys, "key").select("key", "place", F.when(F.col("place") < 0, F.col("every")).otherwise(F.least("first", "whole")).alias("near"))
     found = entries.join(best, ["key", "place"]).filter((F.col("near") < own) & (F.col("near.full") != F.col("full")))  # equal lines are known already
     return found.groupBy("full").agg(F.min(F.struct("near.id", "near.line")).alias("near"))
