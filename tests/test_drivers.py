@@ -149,6 +149,16 @@ def test_balanced_plan_meets_both_totals(spark, monkeypatch):
         balance.balanced_plan(sold.where("shop_id + prod_id = 3"), targets, products, 2014)
 
 
+def test_balanced_plan_names_parts_that_no_shop_can_take(spark):
+    # Product 3 gets 150 of 300, but only shop 1 with a target of 100 sells it.
+    cells = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)]
+    sold = spark.createDataFrame([(s, p, money(10)) for s, p in cells], "shop_id long, prod_id long, last_year decimal(22,2)")
+    targets = spark.createDataFrame([(i, i, 2014, "revenue", money(x), "flat", ts("2013-12-01")) for i, x in ((1, 100), (2, 200))], schemas.TARGETS)
+    products = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 2.0)], "prod_id long, mix_weight double")
+    with pytest.raises(ValueError, match="some products 150.00, but the shops that sell them have targets of 100.00"):
+        balance.balanced_plan(sold, targets, products, 2014)
+
+
 def every_set(parts, share):
     """All sets of slices, smallest first, as the search must rank them."""
     names = {n for p in parts for n in product(*((x, None) for x in p))}
