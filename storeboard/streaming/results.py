@@ -71,21 +71,32 @@ def feed_hook(kind: str, scenarios: DataFrame, products: DataFrame, sales_path:
     return hook
 
 
-SHOP_DOCUMENTS = "record_count bigint, document string, batch string"
+SHOP_DOCUMENTS = "batch string, record_count bigint, document string"
+#: Shops are published in so many groups, each a folder, however many shops there are.
+SHOP_GROUPS = 256
 
 
 def shop_feed_hook(scenarios: DataFrame, products: DataFrame, sales_path: str, site_path: str,
                    documents_path: str, as_of: dt.date):
-    """Republish the feed documents of the shops that a batch has rows for."""
+    """Republish the feed documents of the shops that a batch has rows for.
+
+    All documents of their groups are computed anew from the stored current rows, so
+    each group is replaced as a whole and a replayed batch publishes the same again."""
+    group = F.pmod(F.xxhash64("shop_id"), F.lit(SHOP_GROUPS)).cast("int")
+
     def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
-        shops = batch.where("shop_id is not null").select("shop_id").distinct()
+        touched = batch.where("shop_id is not null").select(group.alias("shop_group")).distinct()
+        groups = [r["shop_group"] for r in touched.collect()]
+        if not groups:
+            return
         sales, site = (
-            _stored_or_empty(spark, path, kind).join(shops, "shop_id", "left_semi")
+            _stored_or_empty(spark, path, kind).where(group.isin(groups))
             for path, kind in ((sales_path, "sales_day"), (site_path, "wsite_day")))
         entities = feed.feed_entities(sales, site, ["shop_id"])
         documents = feed.shop_documents(SharedCurrent.stored(sales), SharedCurrent.stored(site), scenarios, products,
                                         as_of, entities)
-        tables.replace_partitions(documents.repartition("batch"), documents_path, ["batch"])
+        grouped = documents.withColumn("shop_group", F.pmod(F.xxhash64(F.col("batch").cast("long")), F.lit(SHOP_GROUPS)).cast("int"))
+        tables.replace_partitions(grouped.repartition("shop_group"), documents_path, ["shop_group"])
     return hook
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from storeboard import schemas
-from storeboard.plans import loads
+from storeboard.plans import feed, loads
 from storeboard.streaming import results, runs, silence
 from tests.fixtures import frames
 
@@ -97,3 +97,29 @@ def test_silent_shops_are_reported_until_a_late_file_disproves_it(spark, tmp_pat
     assert arrive("c", (1, 0, 9, 0)) == [(1, 1, 2), (2, 5, 2)]
     assert arrive("d", (1, 0, 3, 0)) == [(1, 3, 2), (2, 5, 2)]
     assert arrive("e", (1, 0, 5, 0), (1, 0, 7, 0)) == [(2, 5, 2)]
+
+
+def test_shop_documents_stand_in_few_folders_however_many_shops(spark, tmp_path):
+    t = frames(spark)
+    day, out = dt.date(2014, 3, 20), str(tmp_path / "out")
+    sales_in, site_in = str(tmp_path / "sales"), str(tmp_path / "site")
+    os.makedirs(sales_in)
+    os.makedirs(site_in)
+    shops = spark.range(1, results.SHOP_GROUPS + 101).withColumnRenamed("id", "shop_id")
+    sales = t["sales_day"].where("day = '2014-03-20' and shop_id = 1").drop("shop_id").crossJoin(shops).select(*schemas.SALES_DAY.fieldNames())
+    again = sales.where("shop_id = 7").withColumns({"revenue": F.lit("7.00").cast("decimal(12,2)"), "loaded_at": F.lit(dt.datetime(2014, 7, 1))})
+
+    def publish():
+        got = runs.stream_shop_feed_envelopes(spark, sales_in, site_in, t["scenarios"], t["products"], day, out)
+        return sorted(tuple(r) for r in got.collect())
+
+    def wanted(delivered):
+        docs = feed.shop_documents(delivered, t["wsite_day"].limit(0), t["scenarios"], t["products"], day)
+        return sorted(tuple(r) for r in docs.select("batch", "record_count", "document").collect())
+
+    _deliver(sales, sales_in, "a")
+    assert publish() == wanted(sales)
+    _deliver(again, sales_in, "b")
+    assert publish() == wanted(sales.union(again))
+    folders = [n for n in os.listdir(f"{out}/shop_feed/as_of={day}") if "=" in n]
+    assert 1 < len(folders) <= results.SHOP_GROUPS
