@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from storeboard import jobs
-from storeboard.plans import kpis
+from storeboard.plans import kpis, planning
 from storeboard.sources.tables import ShopTables
 
 AS_OF = dt.date(2026, 6, 20)
@@ -63,3 +63,9 @@ def test_feed_over_stored_current_rows_does_not_pick_again(spark, sf001, tmp_pat
     shared = sorted(tuple(r) for r in df.collect())
     direct = sorted(tuple(r) for r in feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, AS_OF).collect())
     assert shared == direct
+
+
+def test_targets_are_spread_over_days_by_several_tasks(spark, sf001):
+    t = ShopTables(spark, sf001)
+    daily = planning.daily_targets(t.targets, t.season_weights)
+    assert daily.select(F.spark_partition_id()).distinct().count() > 1
