@@ -9,7 +9,6 @@ loaded; they go to a quarantine table with the reason.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +81,35 @@ def touched_months(delivery: DataFrame) -> list:
     return [r["month"] for r in delivery.select(month).where("month is not null").distinct().collect()]
 
 
+def delivery_marks(delivery: DataFrame) -> dict:
+    """For each month that a delivery has rows for, the name of a file that marks
+    these rows as merged.
+
+    The name holds their number and the sums of both halves of their hashes, so it
+    doesn't depend on their order.  Hashes skip NULLs, so which values are NULL is hashed as well."""
+    nulls = [F.col(c).isNull() for c in delivery.columns]
+    hashed = delivery.select(F.trunc("day", "month").alias("month"), F.xxhash64(*delivery.columns, *nulls).alias("h"))
+    high, low = F.shiftrightunsigned("h", 32), F.col("h").bitwiseAND(F.lit(0xFFFFFFFF))
+    sums = hashed.where("month is not null").groupBy("month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(high).alias("high"), F.sum(low).alias("low"))
+    return {r["month"]: f"_merged-{r['n']:x}-{r['high']:x}-{r['low']:x}" for r in sums.collect()}
+
+
+def merge_layout(kind: str, rows: DataFrame) -> DataFrame:
+    """Current rows of ``rows`` by month, day and key, for a month-partitioned write.
+
+    Ranges of the key are dealt to the tasks, so a task holds all rows of its keys and
+    writes few months: one shuffle and one sort serve both the pick and the files."""
+    _, key, pick = FACTS[kind]
+    return pick(tables.with_month(rows).repartitionByRange("month", *key), by=["month", *key])
+
+
 def finish_swaps(spark: SparkSession, table_path: str) -> None:
     """Complete merges that stopped after writing their months.
 
     A merge writes its months beside the table first.  Months that were written
-    in full but not marked as applied are put in place again, which repeats the
-    same result, before anything else reads or changes the table."""
+    in full but not all put in place are put there before anything else reads or
+    changes the table."""
     for staging in tables.subfolders(spark, staging_root(table_path)):
         if tables.path_exists(spark, f"{staging}/_SUCCESS") and not tables.path_exists(spark, f"{staging}/_APPLIED"):
             apply_months(spark, staging, table_path)
@@ -98,7 +120,14 @@ def staging_root(table_path: str) -> str:
 
 
 def apply_months(spark: SparkSession, staging: str, table_path: str) -> None:
-    tables.replace_partitions(spark.read.parquet(staging), table_path, ["month"])
+    """Move the written months into the table.
+
+    The months that they replace are kept below ``staging`` until the next merge writes
+    there.  Moved months are gone from ``staging``, so this can be repeated after a stop."""
+    for written in tables.subfolders(spark, staging):
+        month = written.rsplit("/", 1)[1]
+        if month.startswith("month="):
+            tables.swap_folder(spark, written, f"{table_path}/{month}", f"{staging}/_replaced/{month}")
     tables.touch(spark, f"{staging}/_APPLIED")
 
 
@@ -119,20 +148,25 @@ def merge_facts(spark: SparkSession, kind: str, table_path: str, delivery: DataF
     """Merge a delivery into a loaded fact table by key, newest delivery
     winning, reading and rewriting only the months the delivery touches.
 
-    Merging the same delivery again changes nothing, and a merge that was
-    stopped at any point is completed by the next one."""
+    Merging the same delivery again changes nothing: each month names the delivery
+    that was merged into it last and isn't written again for the same rows.  A merge
+    that was stopped at any point is completed by the next one."""
     finish_swaps(spark, table_path)
     schema, key, _ = FACTS[kind]
     typed = delivery.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     typed = typed.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    months = touched_months(typed)
-    if not months:
+    marks = {month: mark for month, mark in delivery_marks(typed).items()
+             if not tables.path_exists(spark, f"{table_path}/month={month}/{mark}")}
+    if not marks:
         return read_fact_table(spark, table_path, kind)
-    combined = read_fact_table(spark, table_path, kind, months).unionByName(typed)
-    staging = f"{staging_root(table_path)}/{uuid.uuid4().hex}"
-    month_layout(current_facts(kind, combined)).write.partitionBy("month").parquet(staging)
+    months = list(marks)
+    news = typed.where(F.trunc("day", "month").isin(months))
+    combined = read_fact_table(spark, table_path, kind, months).unionByName(news)
+    staging = f"{staging_root(table_path)}/merge"
+    merge_layout(kind, combined).write.mode("overwrite").partitionBy("month").parquet(staging)
+    for month, mark in marks.items():
+        tables.touch(spark, f"{staging}/month={month}/{mark}")
     apply_months(spark, staging, table_path)
-    tables.remove_own_path(spark, staging)
     return read_fact_table(spark, table_path, kind)
 
 

@@ -71,6 +71,39 @@ def test_next_merge_completes_one_that_stopped_during_its_swap(spark, monkeypatc
     assert _rows(after) == _rows(loads.current_facts("sales_day", sales))
 
 
+def test_merge_shuffles_once_for_pick_and_files(spark):
+    plan = loads.merge_layout("sales_day", frames(spark)["sales_day"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "rangepartitioning(month" in plan
+
+
+def test_repeated_merge_writes_nothing_until_the_month_changes(spark, tmp_path):
+    sales, path = frames(spark)["sales_day"], str(tmp_path / "t")
+    delivery = sales.where("batch_id >= 108")
+
+    def files():
+        return sorted(f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet"))
+
+    loads.load_facts(spark, "sales_day", sales.where("batch_id < 108"), path, path + "_q")
+    loaded = files()
+    first = _rows(loads.merge_facts(spark, "sales_day", path, delivery))
+    merged = files()
+    assert merged != loaded
+    assert _rows(loads.merge_facts(spark, "sales_day", path, delivery.orderBy(F.rand(5)))) == first
+    assert files() == merged
+    month = loads.touched_months(delivery)[0]
+    shutil.move(f"{path}/month={month}", str(tmp_path / "lost"))
+    again = _rows(loads.merge_facts(spark, "sales_day", path, delivery))
+    of_month = [r for r in again if r[0].replace(day=1) == month]
+    assert of_month == [r for r in _rows(loads.current_facts("sales_day", delivery)) if r[0].replace(day=1) == month]
+
+
+def test_deliveries_that_differ_in_the_place_of_a_null_are_told_apart(spark):
+    row = frames(spark)["sales_day"].limit(1)
+    price = F.lit("5.00").cast("decimal(12,2)")
+    a, b = (row.withColumns({c: F.lit(None).cast("decimal(12,2)"), other: price}) for c, other in (("price", "cost"), ("cost", "price")))
+    assert loads.delivery_marks(a) != loads.delivery_marks(b)
+
+
 def test_first_delivery_with_only_null_keys_leaves_an_empty_table(spark):
     path = tempfile.mkdtemp(prefix="empty-") + "/t"
     nulls = frames(spark)["sales_day"].withColumn("shop_id", F.lit(None).cast("long"))
