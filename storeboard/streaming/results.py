@@ -15,10 +15,14 @@ from storeboard.streaming.loads import refresh_months
 
 
 def daily_revenue(current_sales: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Actual revenue and distinct products per shop and day from current rows."""
-    real = current_sales.join(F.broadcast(scenario_rows(scenarios, kpis.REAL).select("metric_id")), "metric_id", "left_semi")
-    return real.groupBy("shop_id", "day").agg(
-        F.sum("revenue").alias("revenue"), F.countDistinct("prod_id").alias("n_products"))
+    """Actual revenue and distinct products per shop and day from current rows.
+
+    Within one scenario every current row of a shop and day is another product, so
+    rows are counted there, which needs no shuffle by product."""
+    wanted = scenario_rows(scenarios, kpis.REAL).select("metric_id")
+    products = F.countDistinct("prod_id") if wanted.distinct().limit(2).count() > 1 else F.count("prod_id")
+    real = current_sales.join(F.broadcast(wanted), "metric_id", "left_semi")
+    return real.groupBy("shop_id", "day").agg(F.sum("revenue").alias("revenue"), products.alias("n_products"))
 
 
 def monthly_site_activity(current_site: DataFrame, scenarios: DataFrame) -> DataFrame:

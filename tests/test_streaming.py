@@ -64,6 +64,22 @@ def test_streamed_daily_revenue_replaces_corrected_values(spark, tmp_path):
     assert day6 == [Decimal("128.00")]
 
 
+def test_daily_revenue_counts_products_once_over_several_scenarios(spark):
+    t = frames(spark)
+    row = t["sales_day"].where("metric_id = 0").limit(1)
+    both = row.union(row.withColumn("metric_id", F.lit(7).cast("long")))
+    real = t["scenarios"].where("metric_id = 0")
+    assert [r["n_products"] for r in results.daily_revenue(both, real.union(real)).collect()] == [1]
+    two = real.union(real.withColumn("metric_id", F.lit(7).cast("long")))
+    assert [r["n_products"] for r in results.daily_revenue(both, two).collect()] == [1]
+
+
+def test_daily_revenue_of_one_scenario_is_not_shuffled_by_product(spark):
+    t = frames(spark)
+    plan = results.daily_revenue(t["sales_day"], t["scenarios"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_streams_return_empty_results_before_anything_arrives(spark, tmp_path):
     t = frames(spark)
     incoming, out = str(tmp_path / "in"), str(tmp_path / "out")
