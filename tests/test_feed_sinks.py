@@ -91,3 +91,11 @@ def test_json_round_trip_keeps_nulls_and_empty_dates(spark, small):
     for k, r in orig.items():
         assert back[k]["key"] == r["key"] and back[k]["date"] == r["date"]
         assert json.loads(back[k]["value_json"]) == json.loads(r["value_json"])
+
+
+def test_folders_of_small_documents_are_made_by_many_tasks(spark, tmp_path):
+    docs = spark.range(100).select(F.col("id").cast("string").alias("batch"), F.lit("{}").alias("document"))
+    feed_io.write_documents(docs, str(tmp_path / "documents"), per_batch=True)
+    files = list((tmp_path / "documents").glob("batch=*/part-*"))
+    assert len(files) == 100
+    assert len({f.name.split("-")[1] for f in files}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
