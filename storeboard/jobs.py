shop_feed_envelopes: pick the current sales rows once for all widgets

Symptom: Every sales widget scanned the delivered sales table and picked the latest rows of its own period, so one run read the table nine times.
Evidence: On 4.6 million sales rows the job read 37,802,973 rows, used 470 CPU seconds a GB and shuffled 149 MB.
Fix: The rows of all widget periods are picked once, stored sorted by day for the length of the run, and read by each widget with its own period as filter. The list of shops still needs a scan of the key columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1008 -> 1018 s, shuffle 1.48 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 1.88 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 418 -> 418 MB; at 6 GB of input CPU 4359 -> 3718 s, shuffle 9.93 -> 8.77 GB, spill 0.00 -> 0.00 GB, read 36.61 -> 11.70 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 849 -> 1184 MB; with hot keys, at 1 GB of input CPU 1076 -> 914 s, shuffle 1.48 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 1.87 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 418 -> 418 MB.

@@ -275,9 +275,16 @@ def shop_feed_envelopes(spark: SparkSession, root: str, as_of=None, out: str | N
     """One feed document per shop, each from that shop's rows alone, written
     to ``out/shops/as_of=DATE/batch=SHOP`` and returned as a table."""
     t, d = _setup(spark, root, as_of)
-    docs = feed.shop_documents(t.sales_day, t.wsite_day, t.scenarios, t.products, d)
-    folder = f"{_feed_folder(spark, out)}/shops/as_of={d.isoformat()}"
-    docs.write.mode("overwrite").parquet(folder + "/table")
+    folder, staging = f"{_feed_folder(spark, out)}/shops/as_of={d.isoformat()}", fresh_path(spark, "staging")
+    picked = feed.widget_sales(t.sales_day, t.scenarios, d)
+    try:
+        picked.write.parquet(staging)
+        sales = SharedCurrent(spark.read.schema(picked.schema).parquet(staging))
+        shops = feed.feed_entities(t.sales_day, t.wsite_day, ["shop_id"])
+        docs = feed.shop_documents(sales, t.wsite_day, t.scenarios, t.products, d, shops)
+        docs.write.mode("overwrite").parquet(folder + "/table")
+    finally:
+        tables.remove_own_path(spark, staging)
     stored = spark.read.parquet(folder + "/table")
     feed_io.write_documents(stored, folder + "/documents", per_batch=True)
     return stored

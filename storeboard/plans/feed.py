@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeboard import schemas
+from storeboard.functions import periods
 from storeboard.functions.text import date_text, json_array, json_string_or_null, number_text, with_value
+from storeboard.operators.current import current_sales
 from storeboard.operators.ordered import ordered_join
 from storeboard.plans import kpis
 
@@ -221,6 +223,22 @@ def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list
     ])
 
 
+def widget_sales(sales: DataFrame, scenarios: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current sales rows of all periods that the widgets show: actuals of the longest
+    period and, for the progress widget, the whole month of every scenario.
+
+    Stored once and wrapped in :class:`SharedCurrent`, they serve all eight sales
+    widgets with one scan and one pick of the delivered rows.  The pick sorts them by
+    day, so each widget then reads little more than its own period."""
+    month = periods.full_month(as_of)
+    first = min(p.start for p in (periods.ytd(as_of), periods.since_prev_month(as_of), periods.trailing(as_of, 30)))
+    shown_from = F.when(F.col("metric_type") == kpis.REAL, F.lit(first)).otherwise(F.lit(month.start))
+    shown = scenarios.select(F.col("metric_id").alias("shown_id"), shown_from.alias("shown_from"))
+    rows = sales.where(F.col("day").between(F.lit(first), F.lit(month.end))).join(
+        F.broadcast(shown), (F.col("metric_id") == F.col("shown_id")) & (F.col("day") >= F.col("shown_from")), "left_semi")
+    return current_sales(rows).select(*schemas.SALES_KEY, "revenue", "price", "cost", "units")
+
+
 def record_json(records: DataFrame) -> Column:
     """One record as a JSON object ``{"key", "date", "value"}``, nulls kept."""
     return with_value(F.struct("key", "date"), F.col("value_json"))

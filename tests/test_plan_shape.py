@@ -4,11 +4,14 @@ results do not depend on how the input is partitioned."""
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeboard import jobs
-from storeboard.plans import kpis, planning
+from storeboard.operators.current import SharedCurrent
+from storeboard.plans import feed, kpis, planning
 from storeboard.sources.tables import ShopTables
+from tests.fixtures import frames
 
 AS_OF = dt.date(2026, 6, 20)
 
@@ -26,7 +29,6 @@ def test_kpi_and_feed_plans_have_no_python(spark, sf001):
     names = ["main_total_rev_7d", "tabl_all_metrics_30d", "prog_tot_rev_mtd", "dashboard_feed_records",
              "plan_product_mix", "plan_funnel"]
     t = ShopTables(spark, sf001)
-    from storeboard.plans import feed
     frames = {
         "dashboard_feed_records": feed.envelopes(feed.dashboard_records(t.sales_day, t.wsite_day, t.scenarios, t.products, AS_OF)),
     }
@@ -45,8 +47,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 
 def test_feed_over_stored_current_rows_does_not_pick_again(spark, sf001, tmp_path):
-    from storeboard.operators.current import SharedCurrent
-    from storeboard.plans import feed, loads
+    from storeboard.plans import loads
     from storeboard.sources import tables
     t = ShopTables(spark, sf001)
     stored = {}
@@ -65,6 +66,33 @@ def test_feed_over_stored_current_rows_does_not_pick_again(spark, sf001, tmp_pat
     assert shared == direct
 
 
+def test_shop_documents_read_the_amounts_of_delivered_sales_once(spark, sf0001, monkeypatch):
+    plans = []
+
+    def documents(*args, make=feed.shop_documents):
+        made = make(*args)
+        plans.append(_plan(made))
+        return made
+
+    monkeypatch.setattr(feed, "shop_documents", documents)
+    jobs.shop_feed_envelopes(spark, sf0001, as_of=AS_OF)
+    scans = [line for line in plans[0].splitlines() if "FileScan" in line and "sales_day.parquet" in line]
+    assert scans and not any("revenue" in line for line in scans)
+
+
+@pytest.mark.parametrize("day", [dt.date(2014, 1, 1), dt.date(2014, 3, 1), dt.date(2014, 3, 20)])
+def test_shared_sales_rows_hold_every_period_of_the_widgets(spark, day):
+    t = frames(spark)
+    no_keys = t["sales_day"].limit(3).withColumn("prod_id", F.lit(None).cast("long"))
+    sales = t["sales_day"].union(t["sales_day"]).union(no_keys)
+
+    def records(shown):
+        rows = feed.sales_records(shown, t["scenarios"], t["products"], day, ["shop_id"], sales.select("shop_id").distinct())
+        return sorted(tuple(r) for r in rows.collect())
+
+    assert records(SharedCurrent(feed.widget_sales(sales, t["scenarios"], day))) == records(sales)
+
+
 def test_targets_are_spread_over_days_by_several_tasks(spark, sf001):
     t = ShopTables(spark, sf001)
     daily = planning.daily_targets(t.targets, t.season_weights)
