@@ -208,17 +208,20 @@ def sales_records(sales, scenarios, products, as_of: dt.date, by: list[str] = ()
 
 
 def dashboard_records(sales, site, scenarios, products, as_of: dt.date, by: list[str] = (),
-                      entities: DataFrame | None = None) -> DataFrame:
+                      entities: DataFrame | None = None, shown_sales: DataFrame | None = None) -> DataFrame:
     """All ten widgets' records in one plan, in (widget_pos, record_pos) order.
 
     ``sales`` and ``site`` are either delivered rows (each widget then picks
     the current rows of its own period, with the period pushed to the scan,
     so a 15-day widget shuffles 15 days) or :class:`SharedCurrent` tables that
     already hold current rows, such as the stored tables of a streaming load,
-    which every widget reads with month pruning and no second pick."""
+    which every widget reads with month pruning and no second pick.  Where the
+    :func:`sales_records` are stored already, they are given as ``shown_sales``."""
     by = list(by)
+    if shown_sales is None:
+        shown_sales = sales_records(sales, scenarios, products, as_of, by, entities)
     return _union([
-        sales_records(sales, scenarios, products, as_of, by, entities),
+        shown_sales,
         feed_stages(site, scenarios, as_of, by, entities).select(*by, *RECORD_COLS),
     ])
 
@@ -275,9 +278,10 @@ def feed_entities(sales: DataFrame, site: DataFrame, by: list[str]) -> DataFrame
     return keys(sales, schemas.SALES_KEY).unionByName(keys(site, schemas.SITE_KEY)).distinct()
 
 
-def shop_documents(sales, site, scenarios, products, as_of: dt.date, entities: DataFrame | None = None) -> DataFrame:
+def shop_documents(sales, site, scenarios, products, as_of: dt.date, entities: DataFrame | None = None,
+                   shown_sales: DataFrame | None = None) -> DataFrame:
     """One feed document per shop, of the given shops or of all that have facts."""
     by = ["shop_id"]
     shops = feed_entities(sales, site, by) if entities is None else entities
-    records = dashboard_records(sales, site, scenarios, products, as_of, by, shops)
+    records = dashboard_records(sales, site, scenarios, products, as_of, by, shops, shown_sales)
     return envelopes(records, by, F.col("shop_id").cast("string"))

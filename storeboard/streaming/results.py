@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,32 +77,58 @@ def feed_hook(kind: str, scenarios: DataFrame, products: DataFrame, sales_path:
 
 
 SHOP_DOCUMENTS = "batch string, record_count bigint, document string"
+SHOP_RECORDS = "shop_id bigint, widget_pos int, record_pos bigint, key string, date string, value_json string"
 #: Shops are published in so many groups, each a folder, however many shops there are.
 SHOP_GROUPS = 256
 
 
-def shop_feed_hook(scenarios: DataFrame, products: DataFrame, sales_path: str, site_path: str,
-                   documents_path: str, as_of: dt.date):
-    """Republish the feed documents of the shops that a batch has rows for.
+def shop_feed_hooks(scenarios: DataFrame, products: DataFrame, sales_path: str, site_path: str,
+                    documents_path: str, as_of: dt.date, kept_path: str) -> dict:
+    """For each kind of facts, the hook that republishes the feed documents of the shops
+    that a batch has rows for.
 
-    All documents of their groups are computed anew from the stored current rows, so
-    each group is replaced as a whole and a replayed batch publishes the same again."""
-    group = F.pmod(F.xxhash64("shop_id"), F.lit(SHOP_GROUPS)).cast("int")
+    All documents of their groups are made anew from the stored current rows, so each
+    group is replaced as a whole and a replayed batch publishes the same again.
 
-    def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
-        touched = batch.where("shop_id is not null").select(group.alias("shop_group")).distinct()
-        groups = [r["shop_group"] for r in touched.collect()]
-        if not groups:
-            return
-        sales, site = (
-            _stored_or_empty(spark, path, kind).where(group.isin(groups))
-            for path, kind in ((sales_path, "sales_day"), (site_path, "wsite_day")))
-        entities = feed.feed_entities(sales, site, ["shop_id"])
-        documents = feed.shop_documents(SharedCurrent.stored(sales), SharedCurrent.stored(site), scenarios, products,
-                                        as_of, entities)
-        grouped = documents.withColumn("shop_group", F.pmod(F.xxhash64(F.col("batch").cast("long")), F.lit(SHOP_GROUPS)).cast("int"))
-        tables.replace_partitions(grouped.repartition("shop_group"), documents_path, ["shop_group"])
-    return hook
+    Within a run only sales batches change what the sales widgets show.  Their records are
+    kept below ``kept_path``, and a batch of site counters computes them only for groups
+    that have none yet or gained a shop."""
+    group = F.pmod(F.xxhash64("shop_id"), F.lit(SHOP_GROUPS)).cast("int")
+    kept: dict[int, str] = {}  # the folder with the latest records of each group
+
+    def groups_of(shops: DataFrame) -> list[int]:
+        return [r["shop_group"] for r in shops.select(group.alias("shop_group")).distinct().collect()]
+
+    def kept_records(spark: SparkSession, groups: list[int]) -> DataFrame:
+        folders = {kept[g] for g in groups}
+        return reduce(DataFrame.unionByName, [
+            spark.read.schema(SHOP_RECORDS).parquet(folder).where(group.isin([g for g in groups if kept[g] == folder]))
+            for folder in sorted(folders)])
+
+    def hook_of(kind: str):
+        def hook(spark: SparkSession, batch: DataFrame, months: list) -> None:
+            shops = batch.where("shop_id is not null").select("shop_id")
+            groups = groups_of(shops)
+            if not groups:
+                return
+            sales, site = (_stored_or_empty(spark, path, k) for path, k in ((sales_path, "sales_day"), (site_path, "wsite_day")))
+            outdated, known = groups, [g for g in groups if g in kept]
+            if kind != "sales_day" and known:
+                outdated = groups_of(shops.join(kept_records(spark, known), "shop_id", "left_anti"))
+            if outdated:
+                folder = f"{kept_path}/{uuid.uuid4().hex}"
+                facts = [df.where(group.isin(outdated)) for df in (sales, site)]
+                feed.sales_records(SharedCurrent.stored(facts[0]), scenarios, products, as_of, ["shop_id"],
+                                   feed.feed_entities(*facts, ["shop_id"])).write.parquet(folder)
+                kept.update(dict.fromkeys(outdated, folder))
+            records = kept_records(spark, groups)
+            documents = feed.shop_documents(
+                SharedCurrent.stored(sales), SharedCurrent.stored(site.where(group.isin(groups))), scenarios, products,
+                as_of, records.select("shop_id").distinct(), records)
+            grouped = documents.withColumn("shop_group", F.pmod(F.xxhash64(F.col("batch").cast("long")), F.lit(SHOP_GROUPS)).cast("int"))
+            tables.replace_partitions(grouped.repartition("shop_group"), documents_path, ["shop_group"])
+        return hook
+    return {kind: hook_of(kind) for kind in loads.FACTS}
 
 
 def _stored(spark: SparkSession, path: str, kind: str) -> SharedCurrent:

@@ -11,6 +11,7 @@ calls it as often as needed, or :func:`start_fact_stream` runs without an end.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,7 +94,11 @@ def stream_shop_feed_envelopes(spark: SparkSession, sales_dir: str, site_dir: st
     returns the last published document of each shop."""
     sp, wp = _paths(out_dir, "sales_day"), _paths(out_dir, "wsite_day")
     published = f"{out_dir.rstrip('/')}/shop_feed/as_of={as_of.isoformat()}"
-    hook = results.shop_feed_hook(scenarios, products, sp["table"], wp["table"], published, as_of)
-    stream_load(spark, "sales_day", sales_dir, out_dir, max_files_per_trigger, [hook])
-    stream_load(spark, "wsite_day", site_dir, out_dir, max_files_per_trigger, [hook])
+    kept = f"{out_dir.rstrip('/')}/shop_records-{uuid.uuid4().hex}"
+    hooks = results.shop_feed_hooks(scenarios, products, sp["table"], wp["table"], published, as_of, kept)
+    try:
+        for kind, folder in (("sales_day", sales_dir), ("wsite_day", site_dir)):
+            stream_load(spark, kind, folder, out_dir, max_files_per_trigger, [hooks[kind]])
+    finally:
+        tables.remove_own_path(spark, kept)
     return _result(spark, published, results.SHOP_DOCUMENTS).select("batch", "record_count", "document")

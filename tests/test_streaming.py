@@ -139,3 +139,31 @@ def test_shop_documents_stand_in_few_folders_however_many_shops(spark, tmp_path)
     assert publish() == wanted(sales.union(again))
     folders = [n for n in os.listdir(f"{out}/shop_feed/as_of={day}") if "=" in n]
     assert 1 < len(folders) <= results.SHOP_GROUPS
+
+
+def test_site_counters_compute_sales_records_only_for_groups_with_a_new_shop(spark, tmp_path, monkeypatch):
+    t = frames(spark)
+    day, out = dt.date(2014, 3, 20), str(tmp_path / "out")
+    sales_in, site_in = str(tmp_path / "sales"), str(tmp_path / "site")
+    os.makedirs(sales_in)
+    os.makedirs(site_in)
+    computed = []
+
+    def sales_records(*args, make=feed.sales_records):
+        computed.append([r["shop_id"] for r in args[-1].collect()])
+        return make(*args)
+
+    def site_of(shop):
+        return t["wsite_day"].withColumn("shop_id", F.lit(shop).cast("long"))
+
+    site = site_of(1).union(site_of(None))
+    _deliver(t["sales_day"].where("shop_id = 1"), sales_in, "a")
+    _deliver(site, site_in, "a")
+    _deliver(site_of(9).union(site), site_in, "b")
+    monkeypatch.setattr(feed, "sales_records", sales_records)
+    got = runs.stream_shop_feed_envelopes(spark, sales_in, site_in, t["scenarios"], t["products"], day, out, 1)
+    assert sorted(computed) == [[1], [9]]
+    monkeypatch.undo()
+    want = feed.shop_documents(t["sales_day"].where("shop_id = 1"), site.union(site_of(9)), t["scenarios"], t["products"], day)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.select(*got.columns).collect())
+    assert not [name for name in os.listdir(out) if name.startswith("shop_records")]
